@@ -1,3 +1,234 @@
-"""Reference SQL for the capacity plan outputs (DuckDB dialect)."""
+"""Reference SQL for the capacity plan outputs (DuckDB dialect).
+
+The plan is checked by exhaustive search: every integer vector within the
+bounds is enumerated, the feasible ones kept, and the cheapest taken with the
+lexicographic tie-break.  The default template is 6-13, 10-17, 14-21.
+"""
+
+FORECAST = """
+fc AS (
+  SELECT date, hour, warehouse,
+         CASE WHEN isnan(forecasted_orders) THEN NULL ELSE forecasted_orders END AS forecasted_orders
+  FROM hourly_forecast)"""
+
+PRODUCTIVITY = """
+prod AS (
+  SELECT DISTINCT warehouse,
+         CASE WHEN isnan(potenial_utilization) THEN NULL ELSE potenial_utilization END AS pu
+  FROM rider_productivity)"""
+
+ZERO_FILLED = FORECAST + """,
+slots AS (SELECT DISTINCT warehouse, date, hour, forecasted_orders FROM fc),
+grid AS (
+  SELECT s.warehouse, d.date, CAST(h.range AS INTEGER) AS hour
+  FROM (SELECT DISTINCT warehouse FROM fc) s
+  CROSS JOIN (SELECT DISTINCT date FROM fc) d
+  CROSS JOIN range(24) h),
+zf AS (
+  SELECT g.warehouse, g.date, g.hour,
+         CASE WHEN sl.warehouse IS NULL THEN 0.0 ELSE sl.forecasted_orders END AS forecasted_orders,
+         sl.warehouse IS NULL AS filled
+  FROM grid g LEFT JOIN slots sl
+    ON sl.warehouse = g.warehouse AND sl.date = g.date AND sl.hour = g.hour)"""
+
+
+def required(buffer: float = 1.0) -> str:
+    return ZERO_FILLED + "," + PRODUCTIVITY + f""",
+rr AS (
+  SELECT z.warehouse, z.date, z.hour, z.forecasted_orders, p.pu AS potential_utilization,
+         CAST(ceil((z.forecasted_orders / p.pu) / CAST({buffer!r} AS DOUBLE)) AS BIGINT) AS riders
+  FROM zf z JOIN prod p ON p.warehouse = z.warehouse
+  WHERE z.forecasted_orders IS NOT NULL AND p.pu IS NOT NULL
+    AND NOT (z.forecasted_orders = 0 AND p.pu = 0))"""
+
+
+# The default template, hours inclusive.
+OVERLAP_SHIFTS = [(0, 6, 13), (1, 10, 17), (2, 14, 21)]
+
+
+def needs(shifts=OVERLAP_SHIFTS) -> str:
+    cols = []
+    for n, s, e in shifts:
+        cols.append(f"CAST(SUM(CASE WHEN hour BETWEEN {s} AND {e} THEN riders ELSE 0 END) AS BIGINT) AS d{n}")
+        cols.append(f"CAST(MAX(CASE WHEN hour BETWEEN {s} AND {e} THEN riders ELSE 0 END) AS BIGINT) AS u{n}")
+    return f"""
+g AS (SELECT warehouse, date, {', '.join(cols)} FROM rr GROUP BY warehouse, date)"""
+
+
+def _overlap(a, b) -> int:
+    return max(0, min(a[2], b[2]) - max(a[1], b[1]) + 1)
+
+
+def search(shifts=OVERLAP_SHIFTS) -> str:
+    """Every feasible vector within the bounds, with its objective."""
+    steps = []
+    prev = "g"
+    for n, _, _ in shifts:
+        steps.append(f"e{n} AS (SELECT *, CAST(unnest(range(u{n} + 1)) AS BIGINT) AS x{n} FROM {prev})")
+        prev = f"e{n}"
+    cons = []
+    for i in shifts:
+        terms = " + ".join(f"{_overlap(i, j)} * x{j[0]}" for j in shifts if _overlap(i, j))
+        cons.append(f"{terms} >= d{i[0]}")
+    weights = {j[0]: sum(_overlap(i, j) for i in shifts) for j in shifts}
+    cost = " + ".join(f"{weights[n]} * x{n}" for n, _, _ in shifts)
+    xs = ", ".join(f"x{n}" for n, _, _ in shifts)
+    return ",\n".join(steps) + f""",
+feasible AS (SELECT warehouse, date, {xs}, {cost} AS cost FROM {prev} WHERE {' AND '.join(cons)}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY warehouse, date ORDER BY cost, {xs}) AS rn,
+         min(cost) OVER (PARTITION BY warehouse, date) AS best_cost
+  FROM feasible),
+best AS (SELECT warehouse, date, {xs}, cost FROM ranked WHERE rn = 1)"""
+
+
+def plan_long(shifts=OVERLAP_SHIFTS) -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT warehouse, date, {n} AS shift_no, 'capacity_shift_{s}_{e}' AS shift_label, x{n} AS riders FROM best"
+        for n, s, e in shifts
+    )
+    return f"plan AS ({parts})"
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
 
 QUERIES: dict[str, str] = {}
+
+QUERIES["forecast_load"] = _with(FORECAST) + "\nSELECT date, hour, warehouse, forecasted_orders FROM fc"
+
+QUERIES["productivity_load"] = """
+SELECT warehouse, city,
+       CASE WHEN isnan(potenial_utilization) THEN NULL ELSE potenial_utilization END AS potential_utilization
+FROM rider_productivity"""
+
+QUERIES["shift_table"] = """
+WITH p AS (SELECT template_id, shift_no, string_split(hours, ',') AS parts FROM shift_templates),
+q AS (
+  SELECT template_id, shift_no, parts,
+         len(parts) = 2 AND regexp_full_match(trim(parts[1]), '[0-9]+')
+           AND regexp_full_match(trim(parts[2]), '[0-9]+') AS parsed
+  FROM p),
+r AS (
+  SELECT template_id, shift_no, parsed,
+         CASE WHEN parsed THEN TRY_CAST(trim(parts[1]) AS BIGINT) END AS s,
+         CASE WHEN parsed THEN TRY_CAST(trim(parts[2]) AS BIGINT) END AS e
+  FROM q),
+x AS (
+  SELECT r.*,
+         CASE WHEN NOT parsed THEN 'unparsable'
+              WHEN NOT (coalesce(s BETWEEN 0 AND 23, false) AND coalesce(e BETWEEN 0 AND 23, false)) THEN 'out_of_range'
+              WHEN s > e THEN 'overnight'
+              WHEN EXISTS (SELECT 1 FROM r r2 WHERE r2.template_id = r.template_id AND r2.s = r.s
+                           AND r2.e = r.e AND r2.shift_no < r.shift_no) THEN 'repeated'
+         END AS problem
+  FROM r)
+SELECT template_id, shift_no, TRY_CAST(s AS INTEGER) AS start_hour, TRY_CAST(e AS INTEGER) AS end_hour,
+       CASE WHEN parsed THEN 'capacity_shift_' || s || '_' || e END AS shift_label, problem,
+       bool_and(problem IS NULL) OVER (PARTITION BY template_id) AS template_ok
+FROM x"""
+
+QUERIES["zero_filled_forecast"] = _with(ZERO_FILLED) + "\nSELECT warehouse, date, hour, forecasted_orders, filled FROM zf"
+
+QUERIES["required_riders"] = _with(required()) + """
+SELECT warehouse, date, hour, forecasted_orders, potential_utilization, riders FROM rr"""
+
+QUERIES["planning_grid"] = _with(required()) + """
+SELECT w.warehouse, d.date,
+       CAST(count(rr.hour) AS INTEGER) AS demand_hours,
+       CAST(coalesce(sum(rr.riders), 0) AS BIGINT) AS rider_hours
+FROM (SELECT DISTINCT warehouse FROM rr) w
+CROSS JOIN (SELECT DISTINCT date FROM rr) d
+LEFT JOIN rr ON rr.warehouse = w.warehouse AND rr.date = d.date
+GROUP BY w.warehouse, d.date"""
+
+QUERIES["peak_hour_demand"] = _with(required()) + """
+SELECT warehouse, date, max(riders) AS peak_riders,
+       CAST(arg_min(hour, [-riders, hour]) AS INTEGER) AS peak_hour,
+       CAST(sum(riders) AS BIGINT) AS rider_hours, sum(forecasted_orders) AS orders
+FROM rr GROUP BY warehouse, date"""
+
+QUERIES["hourly_need_profile"] = _with(required()) + """
+SELECT warehouse, hour, count(*) AS days, avg(CAST(riders AS DOUBLE)) AS avg_riders, max(riders) AS max_riders,
+       avg(CASE WHEN dayofweek(date) IN (0, 6) THEN CAST(riders AS DOUBLE) END) AS weekend_avg_riders
+FROM rr GROUP BY warehouse, hour"""
+
+QUERIES["shift_hour_membership"] = _with(required()) + """
+SELECT rr.warehouse, rr.date, rr.hour, s.shift_no, rr.riders
+FROM rr JOIN (VALUES (0, 6, 13), (1, 10, 17), (2, 14, 21)) s(shift_no, start_hour, end_hour)
+  ON rr.hour BETWEEN s.start_hour AND s.end_hour"""
+
+QUERIES["shift_overlap_matrix"] = "WITH st AS (" + QUERIES["shift_table"] + """),
+v AS (SELECT template_id, shift_no, start_hour, end_hour FROM st WHERE template_ok)
+SELECT a.template_id, a.shift_no AS shift_i, b.shift_no AS shift_j,
+       CAST(least(a.end_hour, b.end_hour) - greatest(a.start_hour, b.start_hour) + 1 AS INTEGER) AS overlap_hours
+FROM v a JOIN v b ON a.template_id = b.template_id
+WHERE least(a.end_hour, b.end_hour) - greatest(a.start_hour, b.start_hour) + 1 > 0"""
+
+QUERIES["shift_requirements"] = _with(required(), needs()) + "\n" + " UNION ALL ".join(
+    f"SELECT warehouse, date, {n} AS shift_no, d{n} AS need_rider_hours, u{n} AS peak_riders FROM g"
+    for n, _, _ in OVERLAP_SHIFTS
+)
+
+QUERIES["capacity_plan"] = _with(required(), needs(), search(), plan_long()) + """
+SELECT warehouse, date, shift_no, shift_label, riders FROM plan"""
+
+QUERIES["capacity_plan_summary_wide"] = _with(required(), needs(), search()) + """
+SELECT warehouse, date, x0 AS capacity_shift_6_13, x1 AS capacity_shift_10_17, x2 AS capacity_shift_14_21 FROM best"""
+
+QUERIES["capacity_plan_details"] = _with(required(), needs(), search()) + """
+SELECT rr.warehouse, rr.date, rr.hour, rr.forecasted_orders, rr.riders,
+       CASE WHEN rr.hour BETWEEN 6 AND 13 THEN b.x0 END AS capacity_shift_6_13,
+       CASE WHEN rr.hour BETWEEN 10 AND 17 THEN b.x1 END AS capacity_shift_10_17,
+       CASE WHEN rr.hour BETWEEN 14 AND 21 THEN b.x2 END AS capacity_shift_14_21
+FROM rr JOIN best b ON b.warehouse = rr.warehouse AND b.date = rr.date"""
+
+QUERIES["plan_tied_optima"] = _with(required(), needs(), search()) + """
+SELECT warehouse, date, count(*) AS optimal_plans, min(cost) AS objective
+FROM ranked WHERE cost = best_cost GROUP BY warehouse, date HAVING count(*) >= 2"""
+
+QUERIES["plan_shift_coverage"] = _with(required(), needs(), search()) + """
+SELECT warehouse, date, shift_no, need, supplied AS supplied_rider_hours, need AS need_rider_hours,
+       supplied - need AS slack
+FROM (
+  SELECT warehouse, date, 0 AS shift_no, d0 AS need, 8 * x0 + 4 * x1 AS supplied FROM best JOIN g USING (warehouse, date)
+  UNION ALL
+  SELECT warehouse, date, 1, d1, 4 * x0 + 8 * x1 + 4 * x2 FROM best JOIN g USING (warehouse, date)
+  UNION ALL
+  SELECT warehouse, date, 2, d2, 4 * x1 + 8 * x2 FROM best JOIN g USING (warehouse, date))"""
+QUERIES["plan_shift_coverage"] = QUERIES["plan_shift_coverage"].replace(
+    "SELECT warehouse, date, shift_no, need, supplied AS supplied_rider_hours, need AS need_rider_hours,",
+    "SELECT warehouse, date, shift_no, CAST(need AS BIGINT) AS need_rider_hours, "
+    "CAST(supplied AS BIGINT) AS supplied_rider_hours,",
+).replace("       supplied - need AS slack", "       CAST(supplied - need AS BIGINT) AS slack")
+
+QUERIES["plan_hourly_shortfall"] = _with(required(), needs(), search()) + """
+SELECT rr.warehouse, rr.date, rr.hour, rr.riders AS required,
+       CAST((CASE WHEN rr.hour BETWEEN 6 AND 13 THEN b.x0 ELSE 0 END)
+          + (CASE WHEN rr.hour BETWEEN 10 AND 17 THEN b.x1 ELSE 0 END)
+          + (CASE WHEN rr.hour BETWEEN 14 AND 21 THEN b.x2 ELSE 0 END) AS BIGINT) AS supplied,
+       CAST(rr.riders - ((CASE WHEN rr.hour BETWEEN 6 AND 13 THEN b.x0 ELSE 0 END)
+          + (CASE WHEN rr.hour BETWEEN 10 AND 17 THEN b.x1 ELSE 0 END)
+          + (CASE WHEN rr.hour BETWEEN 14 AND 21 THEN b.x2 ELSE 0 END)) AS BIGINT) AS shortfall
+FROM rr JOIN best b ON b.warehouse = rr.warehouse AND b.date = rr.date
+WHERE rr.riders > (CASE WHEN rr.hour BETWEEN 6 AND 13 THEN b.x0 ELSE 0 END)
+          + (CASE WHEN rr.hour BETWEEN 10 AND 17 THEN b.x1 ELSE 0 END)
+          + (CASE WHEN rr.hour BETWEEN 14 AND 21 THEN b.x2 ELSE 0 END)"""
+
+QUERIES["city_rider_plan"] = _with(required(), needs(), search(), plan_long()) + """,
+cities AS (SELECT DISTINCT warehouse, lower(trim(city)) AS city FROM rider_productivity)
+SELECT c.city, p.date, p.shift_no, min(p.shift_label) AS shift_label, count(*) AS warehouses,
+       CAST(sum(p.riders) AS BIGINT) AS riders
+FROM plan p JOIN cities c ON c.warehouse = p.warehouse
+GROUP BY c.city, p.date, p.shift_no"""
+
+EVEN_SHIFTS = [(0, 0, 7), (1, 8, 15), (2, 16, 23)]
+QUERIES["plan_buffer_sensitivity"] = " UNION ALL ".join(
+    "SELECT * FROM (" + _with(required(b), needs(EVEN_SHIFTS)) + f"""
+SELECT CAST({b!r} AS DOUBLE) AS buffer, warehouse, date,
+       CAST(ceil(d0 / 8.0) + ceil(d1 / 8.0) + ceil(d2 / 8.0) AS BIGINT) AS total_riders,
+       CAST(8 * (ceil(d0 / 8.0) + ceil(d1 / 8.0) + ceil(d2 / 8.0)) AS BIGINT) AS rider_hours
+FROM g)"""
+    for b in (1.0, 0.9, 0.8)
+)

@@ -1,3 +1,322 @@
-"""Reference SQL for the package and report outputs (DuckDB dialect)."""
+"""Reference SQL for the package and report outputs (DuckDB dialect).
+
+Run on 2022-01-05: packages from ds 20220102, logs from ds 20220103 hour 03,
+report window 2021-12-27 00:00 to 2022-01-03 00:00, both inclusive.
+"""
+
+
+def local(ts: str, venture: str = "venture") -> str:
+    """Stored office time to local time: whole seconds, minus the country's minutes."""
+    return (
+        f"(date_trunc('second', {ts}) - to_minutes(CASE {venture} WHEN 'BD' THEN 120 WHEN 'LK' THEN 150 "
+        f"WHEN 'MM' THEN 90 WHEN 'NP' THEN 135 WHEN 'PK' THEN 180 END))"
+    )
+
+
+PACKAGES = """
+pkg AS (SELECT DISTINCT * FROM package_snapshot WHERE ds = '20220102')"""
+
+MILESTONES = PACKAGES + f""",
+ms AS (
+  SELECT *,
+         {local('order_creation_ts')} AS created_date,
+         {local('lvl2_in_success_in_sort_center_ts')} AS sort_date,
+         {local('lvl1_shipped_ts')} AS shipped_date,
+         {local('lvl1_delivered_updated_ts')} AS delivered_date,
+         {local('lvl1_delivery_failed_updated_ts')} AS delivery_failed_updated,
+         {local('lvl1_returned_to_shipper_updated_ts')} AS returned_to_shipper,
+         {local('lvl1_on_the_way_back_to_shipper_ts')} AS back_to_shipper
+  FROM pkg)"""
+
+LK_NODES = ("'APR','BAT','POL','HAT','JFR','LK-LMP-KES','KMO','ANU','LK-LMP-SNT','HMB','MLT','NSA',"
+            "'GAL','DAM','NPT','MON','NSI','MTL'")
+
+CARRIER = f"""CASE
+  WHEN venture <> 'LK' AND (contains(lm_3pl_name, 'DEX') OR contains(lm_3pl_name, 'MM-ShopEX')) THEN 'DEX'
+  WHEN venture = 'LK' AND contains(lm_3pl_name, 'DEX') AND lm_node_name NOT IN ({LK_NODES}) THEN 'DEX'
+  WHEN contains(lm_3pl_name, 'Forree') OR contains(lm_3pl_name, 'For-WH') THEN 'DEX'
+  WHEN contains(lm_3pl_name, 'LMP') THEN 'LMP'
+  WHEN venture = 'LK' AND contains(lm_3pl_name, 'DEX') AND lm_node_name IN ({LK_NODES}) THEN 'LMP'
+  ELSE '3PL' END"""
+
+ATTRIBUTES = """
+  CASE WHEN contains(payment_type, 'COD') THEN 'COD' ELSE 'Prepaid' END AS payment_class,
+  CASE WHEN contains(lvl3_destination_address_name, 'Colombo') THEN 'Colombo'
+       WHEN contains(lvl3_destination_address_name, 'Kathmandu') THEN 'Kathmandu'
+       WHEN contains(lvl3_destination_address_name, 'Lalitpur') THEN 'Lalitpur'
+       WHEN contains(lvl3_destination_address_name, 'Landikotal') THEN 'Landikotal'
+       ELSE split_part(lvl3_destination_address_name, '-', 1) END AS destination_city,
+  CASE WHEN contains(seller_name, 'Sourceco') OR contains(seller_name, 'SourceCo') OR contains(seller_name, 'DFresh')
+            OR contains(seller_name, 'Laughs Supermarket') THEN 'DFresh/Sourceco' ELSE 'Normal' END AS seller_type,
+  CASE WHEN origin_type = 'Crossborder' THEN 'Crossborder' ELSE shipping_type END AS shipping_category,
+  replace(courier_name, ',', '-') AS courier_clean,
+  CASE WHEN lvl1_current_status = 'delivered' THEN 1 ELSE 0 END AS delivered_packages"""
+
+CLOSURES = f"""
+cur_log AS (SELECT * FROM status_log WHERE ds = '20220103' AND hh = '03'),
+fc AS (
+  SELECT unit_code,
+         min(CASE WHEN action = 'package_closed' THEN {local('create_at')}
+                  WHEN action IN ('package_scrapped', 'package_damaged', 'package_lost')
+                       AND {local('create_at')} >= TIMESTAMP '2021-04-01 00:00:00' THEN {local('create_at')} END)
+           AS closed_updated,
+         min(CASE WHEN action = 'package_cancelled' THEN {local('create_at')} END) AS cancelled_updated
+  FROM cur_log
+  WHERE action IN ('package_closed', 'package_cancelled', 'package_scrapped', 'package_damaged', 'package_lost')
+  GROUP BY unit_code),
+fcl AS (
+  SELECT package_id,
+         min(CASE WHEN status = 'package_closed' THEN {local('created_at')} END) AS closed_updated,
+         min(CASE WHEN status = 'package_cancelled' THEN {local('created_at')} END) AS cancelled_updated
+  FROM legacy_status_log
+  WHERE ds = '20220103' AND hh = '03' AND status IN ('package_closed', 'package_cancelled')
+  GROUP BY package_id)"""
+
+SETTLED = MILESTONES + "," + CLOSURES + """,
+ct AS (
+  SELECT ms.*, fc.closed_updated AS closed_current, fc.cancelled_updated AS cancelled_current,
+         fcl.closed_updated AS closed_legacy, fcl.cancelled_updated AS cancelled_legacy,
+         coalesce(fc.closed_updated, fcl.closed_updated) AS closing_time,
+         coalesce(fc.cancelled_updated, fcl.cancelled_updated) AS cancelling_time
+  FROM ms LEFT JOIN fc ON fc.unit_code = ms.package_id LEFT JOIN fcl ON fcl.package_id = ms.package_id),
+tt AS (
+  SELECT ct.*,
+    CASE WHEN lvl1_current_status = 'delivered' THEN 1
+         WHEN lvl1_current_status = 'package_cancelled' THEN 2
+         WHEN lvl1_current_status = 'delivery_failed' THEN 3
+         WHEN lvl1_current_status IN ('package_closed','package_scrapped','package_damaged','package_lost')
+              AND delivered_date < closing_time THEN 4
+         WHEN lvl1_current_status IN ('package_closed','package_scrapped','package_damaged','package_lost')
+              AND delivery_failed_updated < closing_time THEN 5
+         WHEN lvl1_current_status IN ('package_closed','package_scrapped','package_damaged','package_lost') THEN 6
+         WHEN coalesce(delivery_failed_updated, back_to_shipper, returned_to_shipper) < TIMESTAMP '2022-01-01 00:00:00' THEN 7
+         ELSE 8 END AS rule_no
+  FROM ct),
+term AS (
+  SELECT tt.*, """ + ATTRIBUTES + """,
+    CASE rule_no WHEN 1 THEN delivered_date WHEN 2 THEN cancelling_time WHEN 3 THEN delivery_failed_updated
+                 WHEN 4 THEN delivered_date WHEN 5 THEN delivery_failed_updated WHEN 6 THEN closing_time
+                 WHEN 7 THEN delivery_failed_updated
+                 ELSE coalesce(delivery_failed_updated, back_to_shipper, returned_to_shipper) END AS terminal_status
+  FROM tt)"""
+
+REPORT = SETTLED + f""",
+report AS (
+  SELECT venture, courier_clean AS courier_name, current_lm_node_name, shipping_type, shipping_category,
+         fulfillment_type, origin_type, fm_3pl_name AS fmsp, {CARRIER} AS lmsp, lvl1_current_status,
+         tracking_number, package_id, terminal_status, destination_city, created_date AS order_created_at,
+         shipped_date, delivered_date AS delivered_updated, delivery_failed_updated, seller_type,
+         delivered_packages, payment_class, rule_no, closed_current, closed_legacy
+  FROM term
+  WHERE is_pre_apollo = 0
+    AND lower(lvl1_current_status) IN ('delivered','delivery_failed','returned_to_shipper','on_the_way_back_to_shipper',
+                                       'package_closed','package_scrapped','package_damaged','package_lost')
+    AND package_type = 'Sales_order' AND seller_type = 'Normal'
+    AND terminal_status BETWEEN TIMESTAMP '2021-12-27 00:00:00' AND TIMESTAMP '2022-01-03 00:00:00')"""
+
+ITEM_ROLLUP = """
+items AS (SELECT DISTINCT item_id, package_number, business_area FROM package_items WHERE ds = '20220102'),
+rollup AS (
+  SELECT package_number, max(CASE WHEN business_area = 'Crossborder' THEN 1 ELSE 0 END) AS crossborder,
+         count(package_number) AS items
+  FROM items GROUP BY package_number)"""
+
+REPORT_COLUMNS = ("venture, courier_name, current_lm_node_name, shipping_type, shipping_category, fulfillment_type, "
+                  "origin_type, fmsp, lmsp, lvl1_current_status, tracking_number, package_id, terminal_status, "
+                  "destination_city, order_created_at, shipped_date, delivered_updated, delivery_failed_updated, "
+                  "seller_type, delivered_packages")
+
+EVENTS = """
+ev AS (SELECT DISTINCT * FROM status_log WHERE ds = '20220103' AND hh = '03')"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
 
 QUERIES: dict[str, str] = {}
+
+QUERIES["package_local_milestones"] = _with(MILESTONES) + """
+SELECT package_id, venture, created_date, sort_date, shipped_date, delivered_date, delivery_failed_updated,
+       returned_to_shipper, back_to_shipper FROM ms"""
+
+QUERIES["package_carrier_class"] = _with(PACKAGES) + f"""
+SELECT package_id, venture, lm_3pl_name, lm_node_name, {CARRIER} AS lmsp FROM pkg"""
+
+QUERIES["package_report_attributes"] = _with(PACKAGES) + f"""
+SELECT package_id, payment_class, destination_city, seller_type, shipping_category, courier_clean AS courier_name,
+       delivered_packages FROM (SELECT package_id, {ATTRIBUTES} FROM pkg)"""
+
+QUERIES["package_item_rollup"] = _with(ITEM_ROLLUP) + "\nSELECT package_number, crossborder, items FROM rollup"
+
+QUERIES["first_closure"] = _with(CLOSURES) + "\nSELECT unit_code, closed_updated, cancelled_updated FROM fc"
+
+QUERIES["first_closure_legacy"] = _with(CLOSURES) + "\nSELECT package_id, closed_updated, cancelled_updated FROM fcl"
+
+QUERIES["package_closure_times"] = _with(SETTLED) + """
+SELECT package_id, closed_current, cancelled_current, closed_legacy, cancelled_legacy, closing_time, cancelling_time
+FROM ct"""
+
+QUERIES["package_terminal_time"] = _with(SETTLED) + """
+SELECT package_id, lvl1_current_status, terminal_status, rule_no FROM term"""
+
+QUERIES["weekly_terminal_report"] = _with(REPORT) + f"\nSELECT {REPORT_COLUMNS} FROM report"
+
+QUERIES["weekly_success_rate"] = _with(REPORT) + """
+SELECT venture, lmsp, count(*) AS packages, CAST(sum(delivered_packages) AS BIGINT) AS delivered,
+       sum(delivered_packages) / count(*) AS success_rate
+FROM report GROUP BY venture, lmsp"""
+
+QUERIES["cod_success_rate"] = _with(REPORT) + """
+SELECT venture, payment_class, count(*) AS packages, CAST(sum(delivered_packages) AS BIGINT) AS delivered,
+       sum(delivered_packages) / count(*) AS success_rate
+FROM report GROUP BY venture, payment_class"""
+
+QUERIES["daily_terminal_counts"] = _with(REPORT) + """
+SELECT venture, CAST(terminal_status AS DATE) AS terminal_day, lvl1_current_status, count(*) AS packages
+FROM report GROUP BY ALL"""
+
+QUERIES["terminal_rule_mix"] = _with(REPORT) + """
+SELECT venture, CAST(rule_no AS INTEGER) AS rule_no,
+       CASE WHEN closed_current IS NOT NULL THEN 'current' WHEN closed_legacy IS NOT NULL THEN 'legacy'
+            ELSE 'none' END AS closing_source,
+       count(*) AS packages
+FROM report GROUP BY ALL"""
+
+QUERIES["node_failure_top10"] = _with(REPORT) + """
+SELECT CAST(row_number() OVER (ORDER BY failed DESC, node) AS INTEGER) AS top_rank, node, failed
+FROM (SELECT current_lm_node_name AS node, count(*) AS failed FROM report
+      WHERE lvl1_current_status = 'delivery_failed' AND current_lm_node_name IS NOT NULL GROUP BY 1)
+ORDER BY failed DESC, node LIMIT 10"""
+
+QUERIES["unsettled_packages"] = _with(SETTLED) + """
+SELECT package_id, venture, lvl1_current_status, CAST(rule_no AS INTEGER) AS rule_no
+FROM term
+WHERE is_pre_apollo = 0
+  AND lower(lvl1_current_status) IN ('delivered','delivery_failed','returned_to_shipper','on_the_way_back_to_shipper',
+                                     'package_closed','package_scrapped','package_damaged','package_lost')
+  AND package_type = 'Sales_order' AND seller_type = 'Normal' AND terminal_status IS NULL"""
+
+QUERIES["closure_source_audit"] = _with(SETTLED) + """
+SELECT venture,
+       CAST(sum(CASE WHEN closed_current IS NOT NULL AND closed_legacy IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS current_only,
+       CAST(sum(CASE WHEN closed_current IS NULL AND closed_legacy IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS legacy_only,
+       CAST(sum(CASE WHEN closed_current <= closed_legacy THEN 1 ELSE 0 END) AS BIGINT) AS both_current_not_later,
+       CAST(sum(CASE WHEN closed_legacy < closed_current THEN 1 ELSE 0 END) AS BIGINT) AS both_legacy_earlier
+FROM ct WHERE closed_current IS NOT NULL OR closed_legacy IS NOT NULL GROUP BY venture"""
+
+QUERIES["status_log_dedup"] = """
+SELECT event_id, min(unit_code) AS unit_code, min(action) AS action, min(venture) AS venture,
+       min(create_at) AS create_at, min(remark) AS remark, count(*) AS copies,
+       CAST(count(DISTINCT (ds, hh)) AS INTEGER) AS partitions
+FROM status_log GROUP BY event_id"""
+
+QUERIES["orphan_status_events"] = _with(EVENTS) + """
+SELECT unit_code, count(*) AS events, CAST(count(DISTINCT action) AS INTEGER) AS actions,
+       min(create_at) AS first_create_at, max(create_at) AS last_create_at
+FROM ev WHERE unit_code NOT IN (SELECT package_id FROM package_snapshot WHERE package_id IS NOT NULL)
+GROUP BY unit_code"""
+
+QUERIES["clock_skew_events"] = _with(EVENTS, PACKAGES) + """
+SELECT p.venture, count(*) AS events, count(DISTINCT e.unit_code) AS packages, min(e.create_at) AS earliest_create_at
+FROM ev e JOIN pkg p ON p.package_id = e.unit_code
+WHERE e.create_at < p.order_creation_ts GROUP BY p.venture"""
+
+QUERIES["status_transitions"] = _with(EVENTS) + """,
+seq AS (SELECT unit_code, action AS to_action,
+               lag(action) OVER (PARTITION BY unit_code ORDER BY create_at, event_id) AS from_action FROM ev)
+SELECT from_action, to_action, count(*) AS transitions, count(DISTINCT unit_code) AS packages
+FROM seq WHERE from_action IS NOT NULL GROUP BY ALL"""
+
+QUERIES["snapshot_status_changes"] = """
+WITH a AS (SELECT DISTINCT package_id, lvl1_current_status, lvl1_delivered_updated_ts FROM package_snapshot WHERE ds = '20211226'),
+b AS (SELECT DISTINCT package_id, lvl1_current_status, lvl1_delivered_updated_ts FROM package_snapshot WHERE ds = '20220102')
+SELECT a.lvl1_current_status AS status_before, b.lvl1_current_status AS status_after, count(*) AS packages,
+       CAST(sum(CASE WHEN a.lvl1_delivered_updated_ts IS NULL AND b.lvl1_delivered_updated_ts IS NOT NULL
+                THEN 1 ELSE 0 END) AS BIGINT) AS new_delivered_ts
+FROM a JOIN b USING (package_id) GROUP BY ALL"""
+
+QUERIES["stuck_packages"] = _with(PACKAGES) + """
+SELECT package_id, venture, lvl1_current_status,
+       CAST(floor(epoch(TIMESTAMP '2022-01-03 00:00:00' - order_creation_ts) / 86400) AS INTEGER) AS age_days
+FROM pkg
+WHERE lower(trim(lvl1_current_status)) NOT IN ('delivered','delivery_failed','returned_to_shipper',
+      'on_the_way_back_to_shipper','package_closed','package_scrapped','package_damaged','package_lost','package_cancelled')
+  AND order_creation_ts <= TIMESTAMP '2021-12-27 00:00:00'"""
+
+QUERIES["origin_mismatch_audit"] = _with(PACKAGES, ITEM_ROLLUP) + """
+SELECT p.package_id, p.origin_type, CAST(coalesce(r.crossborder, 0) AS INTEGER) AS crossborder,
+       coalesce(r.items, 0) AS items
+FROM pkg p LEFT JOIN rollup r ON r.package_number = p.package_id
+WHERE (coalesce(r.crossborder, 0) = 1) <> coalesce(p.origin_type = 'Crossborder', false)"""
+
+QUERIES["package_snapshot_validation"] = """
+WITH d AS (SELECT DISTINCT * FROM package_snapshot),
+rep AS (SELECT ds, 'repeated_row' AS check_name, CAST(count(*) - (SELECT count(*) FROM d WHERE d.ds = s.ds) AS BIGINT) AS row_count
+        FROM package_snapshot s GROUP BY ds),
+chk AS (
+  SELECT ds, 'unknown_venture' AS check_name, count(*) AS row_count FROM d
+    WHERE NOT coalesce(venture IN ('BD','LK','MM','NP','PK'), false) GROUP BY ds
+  UNION ALL SELECT ds, 'status_not_canonical', count(*) FROM d
+    WHERE lvl1_current_status <> lower(trim(lvl1_current_status)) GROUP BY ds
+  UNION ALL SELECT ds, 'missing_carrier', count(*) FROM d WHERE lm_3pl_name IS NULL GROUP BY ds
+  UNION ALL SELECT ds, 'missing_address', count(*) FROM d WHERE lvl3_destination_address_name IS NULL GROUP BY ds
+  UNION ALL SELECT ds, 'milestone_before_creation', count(*) FROM d
+    WHERE coalesce(lvl2_in_success_in_sort_center_ts < order_creation_ts, false)
+       OR coalesce(lvl1_shipped_ts < order_creation_ts, false)
+       OR coalesce(lvl1_delivered_updated_ts < order_creation_ts, false)
+       OR coalesce(lvl1_delivery_failed_updated_ts < order_creation_ts, false)
+       OR coalesce(lvl1_returned_to_shipper_updated_ts < order_creation_ts, false)
+       OR coalesce(lvl1_on_the_way_back_to_shipper_ts < order_creation_ts, false) GROUP BY ds
+  UNION ALL SELECT ds, 'pre_apollo', count(*) FROM d WHERE is_pre_apollo = 1 GROUP BY ds)
+SELECT ds, check_name, CAST(row_count AS BIGINT) AS row_count FROM (SELECT * FROM rep UNION ALL SELECT * FROM chk)
+WHERE row_count > 0"""
+
+
+def _log_checks(table: str, key: str, text: str, ts: str) -> str:
+    return f"""
+SELECT '{table}' AS source_table, 'repeated_row' AS check_name,
+       CAST((SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT) AS row_count
+UNION ALL
+SELECT '{table}', 'copied_event', CAST(count(*) AS BIGINT) FROM (
+  SELECT {key} FROM {table} GROUP BY {key} HAVING count(DISTINCT (ds, hh)) > 1)
+UNION ALL
+SELECT '{table}', 'unknown_venture', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM {table} WHERE ds = '20220103' AND hh = '03')
+  WHERE NOT coalesce(venture IN ('BD','LK','MM','NP','PK'), false)
+UNION ALL
+SELECT '{table}', 'untidy_text', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM {table} WHERE ds = '20220103' AND hh = '03')
+  WHERE {text} <> lower(trim({text}))
+UNION ALL
+SELECT '{table}', 'before_2021_04_01', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM {table} WHERE ds = '20220103' AND hh = '03')
+  WHERE {ts} < TIMESTAMP '2021-04-01 00:00:00'"""
+
+
+QUERIES["status_log_validation"] = (
+    "SELECT * FROM (" + _log_checks("status_log", "event_id", "action", "create_at")
+    + "\nUNION ALL" + _log_checks("legacy_status_log", "log_id", "status", "created_at") + ") WHERE row_count > 0"
+)
+
+QUERIES["planning_input_validation"] = """
+WITH fc AS (SELECT date, hour, warehouse,
+                   CASE WHEN isnan(forecasted_orders) THEN NULL ELSE forecasted_orders END AS forecasted_orders
+            FROM hourly_forecast),
+rows AS (SELECT DISTINCT * FROM fc),
+pr AS (SELECT warehouse, city, CASE WHEN isnan(potenial_utilization) THEN NULL ELSE potenial_utilization END AS pu
+       FROM rider_productivity),
+prows AS (SELECT DISTINCT * FROM pr),
+ndays AS (SELECT count(DISTINCT date) AS n FROM fc),
+out AS (
+  SELECT 'hourly_forecast' AS source_table, 'repeated_row' AS check_name, warehouse, count(*) - count(DISTINCT (date, hour, forecasted_orders)) AS row_count
+    FROM fc GROUP BY warehouse
+  UNION ALL SELECT 'hourly_forecast', 'missing_orders', warehouse, count(*) FROM rows WHERE forecasted_orders IS NULL GROUP BY warehouse
+  UNION ALL SELECT 'hourly_forecast', 'missing_hour', warehouse, 24 * (SELECT n FROM ndays) - count(DISTINCT (date, hour))
+    FROM rows WHERE hour BETWEEN 0 AND 23 GROUP BY warehouse
+  UNION ALL SELECT 'hourly_forecast', 'no_productivity_row', warehouse, count(*) FROM rows
+    WHERE warehouse NOT IN (SELECT warehouse FROM prows) GROUP BY warehouse
+  UNION ALL SELECT 'hourly_forecast', 'null_productivity', r.warehouse, count(DISTINCT (r.date, r.hour, r.forecasted_orders))
+    FROM rows r JOIN prows p ON p.warehouse = r.warehouse WHERE p.pu IS NULL GROUP BY r.warehouse
+  UNION ALL SELECT 'hourly_forecast', 'zero_productivity_with_orders', r.warehouse, count(DISTINCT (r.date, r.hour, r.forecasted_orders))
+    FROM rows r JOIN prows p ON p.warehouse = r.warehouse WHERE p.pu = 0 AND r.forecasted_orders > 0 GROUP BY r.warehouse
+  UNION ALL SELECT 'rider_productivity', 'repeated_row', warehouse, count(*) - count(DISTINCT (city, pu)) FROM pr GROUP BY warehouse
+  UNION ALL SELECT 'rider_productivity', 'conflicting_rows', warehouse, count(*) FROM prows GROUP BY warehouse HAVING count(*) > 1)
+SELECT source_table, check_name, warehouse, CAST(row_count AS BIGINT) AS row_count FROM out WHERE row_count > 0"""
