@@ -55,16 +55,24 @@ def need_col(h: int) -> str:
     return f"r_{h}"
 
 
-def day_needs(demand: DataFrame, keys: tuple[str, ...] = ("warehouse", "date")) -> DataFrame:
-    """One row per (warehouse, date) with demand, holding ``r_0..r_23`` (0 where absent)."""
-    return demand.groupBy(*keys).agg(
-        *[
-            F.coalesce(F.max(F.when(F.col("hour") == F.lit(h), F.col("riders"))), F.lit(0))
-            .cast("long")
-            .alias(need_col(h))
-            for h in HOURS
-        ]
-    )
+def day_needs(
+    demand: DataFrame, keys: tuple[str, ...] = ("warehouse", "date"), shifts: list[Shift] | None = None
+) -> DataFrame:
+    """One row per (warehouse, date) with demand, holding ``r_0..r_23`` (0 where absent).
+
+    With ``shifts``, the same aggregation also yields ``need_{i}`` and
+    ``peak_{i}``, so the solver's expressions read stored columns.
+    """
+    hourly = [
+        F.coalesce(F.max(F.when(F.col("hour") == F.lit(h), F.col("riders"))), F.lit(0)).cast("long").alias(need_col(h))
+        for h in HOURS
+    ]
+    extra = []
+    for s in shifts or []:
+        inside = F.col("hour").between(s.start, s.end)
+        extra.append(F.coalesce(F.sum(F.when(inside, F.col("riders"))), F.lit(0)).cast("long").alias(f"need_{s.shift_no}"))
+        extra.append(F.coalesce(F.max(F.when(inside, F.col("riders"))), F.lit(0)).cast("long").alias(f"peak_{s.shift_no}"))
+    return demand.groupBy(*keys).agg(*hourly, *extra)
 
 
 def shift_need(s: Shift) -> Column:
@@ -79,7 +87,9 @@ def shift_peak(s: Shift) -> Column:
 
 
 def with_requirements(needs: DataFrame, shifts: list[Shift]) -> DataFrame:
-    """Add ``need_{i}`` (D) and ``peak_{i}`` (U) for every shift."""
+    """Add ``need_{i}`` (D) and ``peak_{i}`` (U) for every shift, unless already present."""
+    if all(f"need_{s.shift_no}" in needs.columns and f"peak_{s.shift_no}" in needs.columns for s in shifts):
+        return needs
     return needs.withColumns(
         {**{f"need_{s.shift_no}": shift_need(s) for s in shifts},
          **{f"peak_{s.shift_no}": shift_peak(s) for s in shifts}}
