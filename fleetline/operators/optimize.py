@@ -86,13 +86,14 @@ def shift_peak(s: Shift) -> Column:
     return cols[0] if len(cols) == 1 else F.greatest(*cols)
 
 
-def with_requirements(needs: DataFrame, shifts: list[Shift]) -> DataFrame:
+def with_requirements(needs: DataFrame, shifts: list[Shift], prefix: str = "") -> DataFrame:
     """Add ``need_{i}`` (D) and ``peak_{i}`` (U) for every shift, unless already present."""
-    if all(f"need_{s.shift_no}" in needs.columns and f"peak_{s.shift_no}" in needs.columns for s in shifts):
+    if all(f"{prefix}need_{s.shift_no}" in needs.columns and f"{prefix}peak_{s.shift_no}" in needs.columns
+           for s in shifts):
         return needs
     return needs.withColumns(
-        {**{f"need_{s.shift_no}": shift_need(s) for s in shifts},
-         **{f"peak_{s.shift_no}": shift_peak(s) for s in shifts}}
+        {**{f"{prefix}need_{s.shift_no}": shift_need(s) for s in shifts},
+         **{f"{prefix}peak_{s.shift_no}": shift_peak(s) for s in shifts}}
     )
 
 
@@ -144,17 +145,18 @@ def _split_free(group: list[Shift]) -> tuple[list[Shift], list[Shift]]:
 class _Component:
     """Expression builders for one group of overlapping shifts."""
 
-    def __init__(self, group: list[Shift]):
+    def __init__(self, group: list[Shift], prefix: str = ""):
         self.group = group
+        self.prefix = prefix
         self.free, self.searched = _split_free(group)
         self.o = {(a.shift_no, b.shift_no): overlap_hours(a, b) for a in group for b in group}
         self.weight = {j.shift_no: sum(self.o[(i.shift_no, j.shift_no)] for i in group) for j in group}
 
     def need(self, s: Shift) -> Column:
-        return F.col(f"need_{s.shift_no}")
+        return F.col(f"{self.prefix}need_{s.shift_no}")
 
     def peak(self, s: Shift) -> Column:
-        return F.col(f"peak_{s.shift_no}")
+        return F.col(f"{self.prefix}peak_{s.shift_no}")
 
     def candidate(self, values: dict[int, Column]) -> tuple[Column, Column, dict[int, Column]]:
         """(feasible, cost, x) for given searched values, free shifts at their least feasible value."""
@@ -262,22 +264,24 @@ def _limit_guard(comp: _Component, max_candidates: int) -> Column:
 
 
 def solve_shift_total(
-    needs: DataFrame, shifts: list[Shift], max_candidates: int = DEFAULT_MAX_CANDIDATES
+    needs: DataFrame, shifts: list[Shift], max_candidates: int = DEFAULT_MAX_CANDIDATES, prefix: str = ""
 ) -> DataFrame:
     """Add ``x_{i}`` (riders per shift) and ``objective`` under the shift-total model.
 
     ``needs`` is the output of :func:`day_needs`.  Fails if a store-day has no
-    feasible plan or its search is larger than ``max_candidates``.
+    feasible plan or its search is larger than ``max_candidates``.  With a
+    ``prefix``, every added column carries it, so several templates can be
+    solved side by side on the same rows.
     """
-    df = with_requirements(needs, shifts)
+    df = with_requirements(needs, shifts, prefix)
     xs: dict[int, Column] = {}
     for group in components(shifts):
         if len(group) == 1:
             s = group[0]
-            xs[s.shift_no] = _ceil_div_pos(F.col(f"need_{s.shift_no}"), s.length)
+            xs[s.shift_no] = _ceil_div_pos(F.col(f"{prefix}need_{s.shift_no}"), s.length)
             continue
-        comp = _Component(group)
-        name = "opt_" + "_".join(str(s.shift_no) for s in group)
+        comp = _Component(group, prefix)
+        name = f"{prefix}opt_" + "_".join(str(s.shift_no) for s in group)
         df = df.withColumn(name, F.when(_limit_guard(comp, max_candidates).isNull(), comp.optimum()))
         for s in group:
             # Every rider count carries the feasibility check, so pruning
@@ -285,13 +289,15 @@ def solve_shift_total(
             xs[s.shift_no] = F.when(
                 F.col(name)["infeasible"] == F.lit(1), F.raise_error(_store_day("no feasible plan for "))
             ).otherwise(F.col(name)[f"x_{s.shift_no}"])
-    df = df.withColumns({f"x_{i}": xs[i].cast("long") for i in xs})
+    df = df.withColumns({f"{prefix}x_{i}": xs[i].cast("long") for i in xs})
     weight = {j.shift_no: sum(overlap_hours(i, j) for i in shifts) for j in shifts}
-    objective = sum((F.lit(weight[s.shift_no]) * F.col(f"x_{s.shift_no}") for s in shifts), F.lit(0).cast("long"))
-    keep = [c for c in needs.columns if not c.startswith("r_")]
+    objective = sum((F.lit(weight[s.shift_no]) * F.col(f"{prefix}x_{s.shift_no}") for s in shifts),
+                    F.lit(0).cast("long"))
+    added = {f"{prefix}need_{s.shift_no}" for s in shifts} | {f"{prefix}peak_{s.shift_no}" for s in shifts}
+    keep = [c for c in needs.columns if not c.startswith("r_") and c not in added]
     keep += [c for c in needs.columns if c.startswith("r_")]
-    keep += [f"need_{s.shift_no}" for s in shifts] + [f"peak_{s.shift_no}" for s in shifts]
-    return df.select(*keep, *[f"x_{s.shift_no}" for s in shifts], objective.alias("objective"))
+    keep += [f"{prefix}need_{s.shift_no}" for s in shifts] + [f"{prefix}peak_{s.shift_no}" for s in shifts]
+    return df.select(*keep, *[f"{prefix}x_{s.shift_no}" for s in shifts], objective.alias(f"{prefix}objective"))
 
 
 def count_optima(needs: DataFrame, shifts: list[Shift], max_candidates: int = DEFAULT_MAX_CANDIDATES) -> DataFrame:
@@ -333,7 +339,7 @@ def plan_rows(solved: DataFrame, shifts: list[Shift]) -> DataFrame:
 
 
 def supplied_at(hour: int, shifts: list[Shift], prefix: str = "x_") -> Column:
-    """Riders on the shifts whose hours contain ``hour`` (0 when none does)."""
+    """Riders on the shifts whose hours contain ``hour`` (0 when none does); ``prefix`` names the rider columns."""
     cols = [F.col(f"{prefix}{s.shift_no}") for s in shifts if s.start <= hour <= s.end]
     return sum(cols, F.lit(0).cast("long"))
 

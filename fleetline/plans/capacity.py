@@ -388,27 +388,33 @@ def plan_buffer_sensitivity(
 
 
 def shift_template_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Riders, paid rider-hours and short hours of every valid template per store-day."""
+    """Riders, paid rider-hours and short hours of every valid template per store-day.
+
+    All templates are solved side by side on the same store-day rows, so the
+    demand is built and shuffled once whatever the number of templates.
+    """
     t = Tables(spark, root)
     templates = t.shift_templates()
-    needs = opt.day_needs(planning_demand(t.forecast(), t.productivity()))
-    parts = []
-    for template_id in sh.valid_template_ids(templates):
+    solved = opt.day_needs(planning_demand(t.forecast(), t.productivity()))
+    rows = []
+    for n, template_id in enumerate(sh.valid_template_ids(templates)):
         shifts = sh.template_shifts(templates, template_id)
-        solved = opt.solve_shift_total(needs, shifts)
+        prefix = f"t{n}_"
+        solved = opt.solve_shift_total(solved, shifts, prefix=prefix)
+        x = {s.shift_no: F.col(f"{prefix}x_{s.shift_no}") for s in shifts}
         uncovered = [h for h in opt.HOURS if not any(s.start <= h <= s.end for s in shifts)]
-        parts.append(solved.select(
-            F.lit(template_id).alias("template_id"), "warehouse", "date",
-            sum((F.col(f"x_{s.shift_no}") for s in shifts), F.lit(0).cast("long")).alias("total_riders"),
-            sum((F.lit(s.length) * F.col(f"x_{s.shift_no}") for s in shifts), F.lit(0).cast("long")).alias("rider_hours"),
-            sum((F.greatest(F.col(opt.need_col(h)) - opt.supplied_at(h, shifts), F.lit(0).cast("long"))
+        rows.append(F.struct(
+            F.lit(template_id).alias("template_id"),
+            sum(x.values(), F.lit(0).cast("long")).alias("total_riders"),
+            sum((F.lit(s.length) * x[s.shift_no] for s in shifts), F.lit(0).cast("long")).alias("rider_hours"),
+            sum((F.greatest(F.col(opt.need_col(h)) - opt.supplied_at(h, shifts, f"{prefix}x_"), F.lit(0).cast("long"))
                  for h in opt.HOURS), F.lit(0).cast("long")).alias("short_rider_hours"),
-            sum(((F.col(opt.need_col(h)) > 0).cast("int") for h in uncovered), F.lit(0)).cast("int").alias("uncovered_hours"),
+            sum(((F.col(opt.need_col(h)) > 0).cast("int") for h in uncovered), F.lit(0)).cast("int")
+            .alias("uncovered_hours"),
         ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return solved.select("warehouse", "date", F.inline(F.array(*rows))).select(
+        "template_id", "warehouse", "date", "total_riders", "rider_hours", "short_rider_hours", "uncovered_hours"
+    )
 
 
 def city_rider_plan(spark: SparkSession, root: str, template: str = DEFAULT_TEMPLATE) -> DataFrame:
