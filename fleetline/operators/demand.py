@@ -20,8 +20,14 @@ MAX_PLANNING_DAYS = 3660
 
 
 def by_warehouse(df: DataFrame) -> DataFrame:
-    """Hash-partition by warehouse, the key every planning step groups on."""
-    return df.repartition("warehouse")
+    """Hash-partition by warehouse, the key every planning step groups on.
+
+    The partition count is pinned to the session's shuffle partitions: the
+    planning rows are few bytes but much CPU (the exact search), so adaptive
+    coalescing by size would squeeze the solver into a handful of tasks.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, "warehouse")
 
 
 def forecast_slots(forecast: DataFrame) -> DataFrame:

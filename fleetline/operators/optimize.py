@@ -55,18 +55,29 @@ def need_col(h: int) -> str:
     return f"r_{h}"
 
 
+def orders_col(h: int) -> str:
+    return f"o_{h}"
+
+
 def day_needs(
-    demand: DataFrame, keys: tuple[str, ...] = ("warehouse", "date"), shifts: list[Shift] | None = None
+    demand: DataFrame, keys: tuple[str, ...] = ("warehouse", "date"), shifts: list[Shift] | None = None,
+    with_orders: bool = False,
 ) -> DataFrame:
     """One row per (warehouse, date) with demand, holding ``r_0..r_23`` (0 where absent).
 
     With ``shifts``, the same aggregation also yields ``need_{i}`` and
-    ``peak_{i}``, so the solver's expressions read stored columns.
+    ``peak_{i}``, so the solver's expressions read stored columns.  With
+    ``with_orders``, ``o_0..o_23`` keep each hour's orders (NULL where the hour
+    has no demand row), so hourly detail can be rebuilt without a join.
     """
     hourly = [
         F.coalesce(F.max(F.when(F.col("hour") == F.lit(h), F.col("riders"))), F.lit(0)).cast("long").alias(need_col(h))
         for h in HOURS
     ]
+    if with_orders:
+        hourly += [
+            F.max(F.when(F.col("hour") == F.lit(h), F.col("forecasted_orders"))).alias(orders_col(h)) for h in HOURS
+        ]
     extra = []
     for s in shifts or []:
         inside = F.col("hour").between(s.start, s.end)

@@ -88,6 +88,11 @@ def package_item_rollup(items: DataFrame) -> DataFrame:
     )
 
 
+def closure_events(history: DataFrame, column: str, values: list[str]) -> DataFrame:
+    """Log rows whose action (or status) is one of the closing or cancelling values."""
+    return history.where(F.col(column).isin(values))
+
+
 def _min_local(cond: F.Column, local: F.Column) -> F.Column:
     return F.min(F.when(cond, local))
 
@@ -98,8 +103,8 @@ def first_closure(history: DataFrame) -> DataFrame:
     Scrapped, damaged and lost count as closing only from local 2021-04-01.
     """
     action = F.col("action")
-    events = history.where(
-        action.isin([rules.CLOSING_ACTION, rules.CANCELLING_ACTION, *rules.LATE_CLOSING_ACTIONS])
+    events = closure_events(
+        history, "action", [rules.CLOSING_ACTION, rules.CANCELLING_ACTION, *rules.LATE_CLOSING_ACTIONS]
     ).select("unit_code", "action", to_local_time("create_at", "venture").alias("local"))
     local = F.col("local")
     closing = (action == F.lit(rules.CLOSING_ACTION)) | (
@@ -114,7 +119,7 @@ def first_closure(history: DataFrame) -> DataFrame:
 def first_closure_legacy(history: DataFrame) -> DataFrame:
     """Per package_id: earliest local closing and cancelling time in the legacy log."""
     status = F.col("status")
-    events = history.where(status.isin([rules.CLOSING_ACTION, rules.CANCELLING_ACTION])).select(
+    events = closure_events(history, "status", [rules.CLOSING_ACTION, rules.CANCELLING_ACTION]).select(
         "package_id", "status", to_local_time("created_at", "venture").alias("local")
     )
     local = F.col("local")

@@ -58,16 +58,24 @@ def plan_summary(solved: DataFrame, shifts: list[Shift]) -> DataFrame:
     )
 
 
-def plan_details(demand: DataFrame, solved: DataFrame, shifts: list[Shift]) -> DataFrame:
-    """Hourly orders and riders with each shift's riders, NULL outside that shift."""
-    plan = solved.select("warehouse", "date", *[f"x_{s.shift_no}" for s in shifts])
+def plan_details(solved: DataFrame, shifts: list[Shift]) -> DataFrame:
+    """Hourly orders and riders with each shift's riders, NULL outside that shift.
+
+    ``solved`` must come from ``day_needs(..., with_orders=True)``; hours
+    without a demand row (NULL orders) do not appear.
+    """
+    hours = solved.select(
+        "warehouse", "date", *[f"x_{s.shift_no}" for s in shifts],
+        F.inline(F.array(*[
+            F.struct(F.lit(h).alias("hour"), F.col(opt.orders_col(h)).alias("forecasted_orders"),
+                     F.col(opt.need_col(h)).alias("riders"))
+            for h in opt.HOURS
+        ])),
+    ).where(F.col("forecasted_orders").isNotNull())
     hour = F.col("hour")
-    return demand.join(plan, ["warehouse", "date"], "inner").select(
+    return hours.select(
         "warehouse", "date", "hour", "forecasted_orders", "riders",
-        *[
-            F.when(hour.between(s.start, s.end), F.col(f"x_{s.shift_no}")).alias(s.label)
-            for s in shifts
-        ],
+        *[F.when(hour.between(s.start, s.end), F.col(f"x_{s.shift_no}")).alias(s.label) for s in shifts],
     )
 
 
@@ -168,10 +176,14 @@ def run_capacity_plan(
     productivity = read_productivity(spark, productivity_path, input_fmt)
     shifts = sh.template_shifts(read_shift_templates(spark, templates_path, input_fmt), template)
     demand = planning_demand(forecast, productivity, buffer)
-    solved = opt.solve_shift_total(opt.day_needs(demand), shifts)
+    solved = opt.solve_shift_total(opt.day_needs(demand, with_orders=True), shifts)
+    if spark.sparkContext.getCheckpointDir():
+        # Summary and details are two writes: solve once, on reliable storage,
+        # so that neither a second write nor a lost executor re-runs the search.
+        solved = solved.checkpoint()
     out = {"summary": f"{output_path.rstrip('/')}/summary", "details": f"{output_path.rstrip('/')}/details"}
     write_plan_summary(opt.plan_rows(solved, shifts), out["summary"], fmt)
-    write_plan_details(plan_details(demand, solved, shifts), out["details"], fmt)
+    write_plan_details(plan_details(solved, shifts), out["details"], fmt)
     return out
 
 
@@ -311,8 +323,7 @@ def capacity_plan_details(spark: SparkSession, root: str, template: str = DEFAUL
     """Hourly plan detail for every store, day and hour with demand."""
     t, shifts = _inputs(spark, root, template)
     demand = planning_demand(t.forecast(), t.productivity())
-    solved = opt.solve_shift_total(opt.day_needs(demand), shifts)
-    return plan_details(demand, solved, shifts)
+    return plan_details(opt.solve_shift_total(opt.day_needs(demand, with_orders=True), shifts), shifts)
 
 
 def plan_shift_coverage(spark: SparkSession, root: str, template: str = DEFAULT_TEMPLATE) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetline.functions import rules
 from fleetline.functions.localtime import ntz_literal, week_anchors
 from fleetline.operators import packages as pk
+from fleetline.sources.sinks import export_csv, replace_table
 from fleetline.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2022, 1, 5)
@@ -54,12 +55,22 @@ def eligible_packages(packages: DataFrame) -> DataFrame:
     )
 
 
+def report_scope(df: DataFrame) -> DataFrame:
+    """Sales orders of ordinary sellers only."""
+    return df.where((F.col("package_type") == F.lit("Sales_order")) & (F.col("seller_type") == F.lit("Normal")))
+
+
+def in_previous_week(df: DataFrame, as_of: dt.date | str, column: str = "terminal_status") -> DataFrame:
+    """Rows whose time lies from last Monday 00:00 to this Monday 00:00, both inclusive."""
+    w = week_anchors(as_of)
+    return df.where(F.col(column).between(ntz_literal(w.window_start), ntz_literal(w.window_end)))
+
+
 def report_rows(
     packages: DataFrame, items: DataFrame, history: DataFrame, legacy: DataFrame,
     as_of: dt.date | str, log_hour: str = LOG_HOUR,
 ) -> DataFrame:
     """Every report row with all derived columns (rule_no and closure times included)."""
-    w = week_anchors(as_of)
     snap, its, cur, old = report_inputs(packages, items, history, legacy, as_of, log_hour)
     base = pk.local_milestones(pk.distinct_packages(eligible_packages(snap)))
     rollup = pk.package_item_rollup(its).select(
@@ -72,12 +83,7 @@ def report_rows(
     settled = pk.report_attributes(settled).withColumn(
         "lmsp", rules.carrier_class("venture", "lm_3pl_name", "lm_node_name")
     )
-    ts = F.col("terminal_status")
-    return settled.where(
-        (F.col("package_type") == F.lit("Sales_order"))
-        & (F.col("seller_type") == F.lit("Normal"))
-        & ts.between(ntz_literal(w.window_start), ntz_literal(w.window_end))
-    )
+    return in_previous_week(report_scope(settled), as_of)
 
 
 def project_report(rows: DataFrame) -> DataFrame:
@@ -105,16 +111,6 @@ def weekly_terminal_report_of(
     return project_report(report_rows(packages, items, history, legacy, as_of))
 
 
-def export_csv(report: DataFrame, path: str) -> None:
-    """Write the report as one CSV with a header; values untrimmed, times as stored."""
-    (report.coalesce(1).write.mode("overwrite")
-     .option("header", "true")
-     .option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false")
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-     .csv(path))
-
-
 def run_weekly_terminal_report(
     spark: SparkSession, root: str, as_of: dt.date | str, table_path: str, csv_path: str | None = None
 ) -> DataFrame:
@@ -126,8 +122,7 @@ def run_weekly_terminal_report(
         t.packages(w.snapshot_ds), t.items(w.snapshot_ds),
         t.status_log(w.log_ds, LOG_HOUR), t.legacy_status_log(w.log_ds, LOG_HOUR), as_of,
     )
-    report.write.mode("overwrite").parquet(table_path)
-    written = spark.read.parquet(table_path)
+    written = replace_table(spark, report, table_path)
     if csv_path is not None:
         export_csv(written, csv_path)
     return written
@@ -207,11 +202,7 @@ def unsettled_packages(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     w = week_anchors(as_of)
     snap, _, cur, old = report_inputs(t.packages(), t.items(), t.status_log(), t.legacy_status_log(), as_of)
     settled = pk.settled_packages(eligible_packages(snap), cur, old)
-    return pk.report_attributes(settled).where(
-        (F.col("package_type") == F.lit("Sales_order"))
-        & (F.col("seller_type") == F.lit("Normal"))
-        & F.col("terminal_status").isNull()
-    ).select("package_id", "venture", "lvl1_current_status", F.col("rule_no").cast("int").alias("rule_no"))
+    return report_scope(pk.report_attributes(settled)).where(F.col("terminal_status").isNull()).select("package_id", "venture", "lvl1_current_status", F.col("rule_no").cast("int").alias("rule_no"))
 
 
 # ---------------------------------------------------------------- per-package outputs
