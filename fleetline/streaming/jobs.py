@@ -12,7 +12,7 @@ its output so that a replayed micro-batch changes nothing:
   same rows.  Reading the table folds the change log per key: earliest time,
   latest count, newest snapshot.
 
-No watermark drops late rows: the contracts count rows however late, so the
+No watermark drops late rows: these outputs count rows however late, so the
 state keeps every key (use the RocksDB state store provider on a cluster).
 """
 
