@@ -57,8 +57,10 @@ def zero_filled_forecast(forecast: DataFrame) -> DataFrame:
     orders stay NULL.
     """
     slots = forecast_slots(forecast).withColumn("filled", F.lit(False))
+    # The store list is reduced on the map side (one row per store and task)
+    # before its shuffle, which lands in the same warehouse partitioning.
     grid = (
-        slots.select("warehouse")
+        forecast.select("warehouse")
         .distinct()
         .select("warehouse", F.explode(forecast_days(forecast)).alias("date"))
         .select("warehouse", "date", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))).alias("hour"))

@@ -138,3 +138,10 @@ def test_streams_restart_from_checkpoint(spark, scratch):
     assert out.count() == out.distinct().count()
     keys = out.select("warehouse", "date", "hour")
     assert keys.count() == keys.distinct().count()
+
+
+def test_capacity_plan_shuffles_the_forecast_once(spark):
+    df = capacity.capacity_plan_for(spark, ROOT)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
