@@ -83,7 +83,12 @@ def day_needs(
         inside = F.col("hour").between(s.start, s.end)
         extra.append(F.coalesce(F.sum(F.when(inside, F.col("riders"))), F.lit(0)).cast("long").alias(f"need_{s.shift_no}"))
         extra.append(F.coalesce(F.max(F.when(inside, F.col("riders"))), F.lit(0)).cast("long").alias(f"peak_{s.shift_no}"))
-    return demand.groupBy(*keys).agg(*hourly, *extra)
+    rows = demand.groupBy(*keys).agg(*hourly, *extra)
+    # A store-day row is a few hundred bytes but carries the whole search, so
+    # size-based coalescing would pack the solver into a handful of tasks; the
+    # rows are spread over the session's shuffle partitions instead.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
 
 
 def shift_need(s: Shift) -> Column:
@@ -153,6 +158,13 @@ def _split_free(group: list[Shift]) -> tuple[list[Shift], list[Shift]]:
     return free, searched
 
 
+def _let(candidate: tuple[Column, Column, dict[int, Column]], acc: Column, merge) -> Column:
+    """Evaluate feasibility and cost once, then ``merge(acc, feasible, cost, x)`` on the bound values."""
+    feasible, cost, x = candidate
+    bound = F.struct(feasible.alias("ok"), cost.alias("cost"))
+    return F.aggregate(F.array(bound), acc, lambda a, b: merge(a, b["ok"], b["cost"], x))
+
+
 class _Component:
     """Expression builders for one group of overlapping shifts."""
 
@@ -169,35 +181,36 @@ class _Component:
     def peak(self, s: Shift) -> Column:
         return F.col(f"{self.prefix}peak_{s.shift_no}")
 
-    def candidate(self, values: dict[int, Column]) -> tuple[Column, Column, dict[int, Column]]:
-        """(feasible, cost, x) for given searched values, free shifts at their least feasible value."""
-        x = dict(values)
+    def _supplied(self, i: Shift, values: dict[int, Column]) -> Column:
+        """Rider-hours the searched shifts put inside shift ``i``."""
+        return sum(
+            (F.lit(self.o[(i.shift_no, s.shift_no)]) * values[s.shift_no]
+             for s in self.searched if self.o[(i.shift_no, s.shift_no)] > 0),
+            F.lit(0).cast("long"),
+        )
+
+    def free_lows(self, values: dict[int, Column]) -> dict[int, Column]:
+        """Least value of each free shift meeting every constraint it appears in."""
+        lows = {}
+        for f in self.free:
+            parts = [
+                _ceil_div_pos(self.need(i) - self._supplied(i, values), self.o[(i.shift_no, f.shift_no)])
+                for i in self.group if self.o[(i.shift_no, f.shift_no)] > 0
+            ]
+            lows[f.shift_no] = parts[0] if len(parts) == 1 else F.greatest(*parts)
+        return lows
+
+    def candidate(self, values: dict[int, Column], lows: dict[int, Column]) -> tuple[Column, Column, dict[int, Column]]:
+        """(feasible, cost, x) for searched values and the free shifts' least values."""
+        x = {**values, **lows}
         feasible = F.lit(True)
         for f in self.free:
-            lows = []
-            for i in self.group:
-                oif = self.o[(i.shift_no, f.shift_no)]
-                if oif == 0:
-                    continue
-                supplied = sum(
-                    (F.lit(self.o[(i.shift_no, s.shift_no)]) * values[s.shift_no]
-                     for s in self.searched if self.o[(i.shift_no, s.shift_no)] > 0),
-                    F.lit(0).cast("long"),
-                )
-                lows.append(_ceil_div_pos(self.need(i) - supplied, oif))
-            low = lows[0] if len(lows) == 1 else F.greatest(*lows)
-            x[f.shift_no] = low
-            feasible = feasible & (low <= self.peak(f))
+            feasible = feasible & (lows[f.shift_no] <= self.peak(f))
         free_ids = {f.shift_no for f in self.free}
         for i in self.group:
             if any(self.o[(i.shift_no, f)] > 0 for f in free_ids):
                 continue
-            supplied = sum(
-                (F.lit(self.o[(i.shift_no, s.shift_no)]) * values[s.shift_no]
-                 for s in self.searched if self.o[(i.shift_no, s.shift_no)] > 0),
-                F.lit(0).cast("long"),
-            )
-            feasible = feasible & (supplied >= self.need(i))
+            feasible = feasible & (self._supplied(i, values) >= self.need(i))
         cost = sum((F.lit(self.weight[j]) * x[j] for j in x), F.lit(0).cast("long"))
         return feasible, cost, x
 
@@ -213,8 +226,16 @@ class _Component:
 
         def level(depth: int, acc: Column, values: dict[int, Column]) -> Column:
             if depth == len(self.searched):
-                feasible, cost, x = self.candidate(values)
-                return merge(acc, feasible, cost, x)
+                lows = self.free_lows(values)
+                if not lows:
+                    return _let(self.candidate(values, {}), acc, merge)
+                # Lambdas share no subexpressions, so each free shift's least
+                # value is computed once and bound for the rest of the step.
+                bound = F.struct(*[lows[f].alias(f"l{f}") for f in lows])
+                return F.aggregate(
+                    F.array(bound), acc,
+                    lambda a, b: _let(self.candidate(values, {f: b[f"l{f}"] for f in lows}), a, merge),
+                )
             s = self.searched[depth]
             return F.aggregate(
                 F.sequence(F.lit(0).cast("long"), self.peak(s)),
@@ -234,12 +255,10 @@ class _Component:
 
         def merge(acc, feasible, cost, x):
             cand = F.struct(
-                F.when(feasible, F.lit(0)).otherwise(F.lit(1)).alias("infeasible"),
-                F.when(feasible, cost).otherwise(F.lit(0).cast("long")).alias("cost"),
-                *[F.when(feasible, x[s.shift_no]).otherwise(F.lit(0).cast("long")).alias(f"x_{s.shift_no}")
-                  for s in self.group],
+                F.lit(0).alias("infeasible"), cost.alias("cost"),
+                *[x[s.shift_no].alias(f"x_{s.shift_no}") for s in self.group],
             )
-            return F.least(acc, cand)
+            return F.when(feasible, F.least(acc, cand)).otherwise(acc)
 
         return self.fold(init, merge)
 

@@ -143,5 +143,9 @@ def test_streams_restart_from_checkpoint(spark, scratch):
 def test_capacity_plan_shuffles_the_forecast_once(spark):
     df = capacity.capacity_plan_for(spark, ROOT)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("REPARTITION_BY_NUM") == 1
+    pinned = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    # The forecast rows once by warehouse, then the small store-day rows
+    # spread by (warehouse, date) for the search.
+    assert len(pinned) == 2
+    assert sum("hashpartitioning(warehouse#" in line and "date#" not in line for line in pinned) == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
