@@ -232,3 +232,89 @@ SELECT CAST({b!r} AS DOUBLE) AS buffer, warehouse, date,
 FROM g)"""
     for b in (1.0, 0.9, 0.8)
 )
+
+# A resumed run ends with exactly the plan.
+QUERIES["capacity_plan_resume"] = QUERIES["capacity_plan"]
+
+QUERIES["streaming_required_riders"] = _with(FORECAST, PRODUCTIVITY) + """
+SELECT DISTINCT f.warehouse, f.date, f.hour, f.forecasted_orders,
+       CAST(ceil((f.forecasted_orders / p.pu) / 1.0) AS BIGINT) AS riders
+FROM fc f JOIN prod p ON p.warehouse = f.warehouse
+WHERE f.forecasted_orders IS NOT NULL AND p.pu IS NOT NULL AND NOT (f.forecasted_orders = 0 AND p.pu = 0)"""
+
+QUERIES["shift_overlap_components"] = "WITH RECURSIVE st AS (" + QUERIES["shift_table"] + """),
+v AS (SELECT template_id, shift_no, start_hour, end_hour FROM st WHERE template_ok),
+e AS (SELECT a.template_id, a.shift_no AS i, b.shift_no AS j FROM v a JOIN v b
+      ON a.template_id = b.template_id AND least(a.end_hour, b.end_hour) >= greatest(a.start_hour, b.start_hour)),
+reach(template_id, a, b) AS (
+  SELECT template_id, i, j FROM e
+  UNION
+  SELECT r.template_id, r.a, e.j FROM reach r JOIN e ON e.template_id = r.template_id AND e.i = r.b)
+SELECT template_id, a AS shift_no, CAST(min(b) AS INTEGER) AS component,
+       CAST(count(DISTINCT b) AS INTEGER) AS component_size
+FROM reach GROUP BY template_id, a"""
+
+# Four chained shifts 7-11, 10-14, 13-18, 17-23: the middle two are searched
+# over their whole ranges; the outer two touch no common constraint, so each
+# takes the least value its constraints allow.
+PEAK_FOUR = [(0, 7, 11), (1, 10, 14), (2, 13, 18), (3, 17, 23)]
+QUERIES["capacity_plan_large_template"] = _with(required(), needs(PEAK_FOUR)) + """,
+m AS (SELECT *, CAST(unnest(range(u1 + 1)) AS BIGINT) AS x1 FROM g),
+n AS (SELECT *, CAST(unnest(range(u2 + 1)) AS BIGINT) AS x2 FROM m),
+c AS (
+  SELECT *,
+    CAST(greatest(0, ceil((d0 - 2 * x1) / 5.0), ceil((d1 - 5 * x1 - 2 * x2) / 2.0)) AS BIGINT) AS x0,
+    CAST(greatest(0, ceil((d3 - 2 * x2) / 7.0), ceil((d2 - 2 * x1 - 6 * x2) / 2.0)) AS BIGINT) AS x3
+  FROM n),
+feasible AS (
+  SELECT warehouse, date, x0, x1, x2, x3, 7 * x0 + 9 * x1 + 10 * x2 + 9 * x3 AS cost FROM c
+  WHERE x0 <= u0 AND x3 <= u3
+    AND 5 * x0 + 2 * x1 >= d0 AND 2 * x0 + 5 * x1 + 2 * x2 >= d1
+    AND 2 * x1 + 6 * x2 + 2 * x3 >= d2 AND 2 * x2 + 7 * x3 >= d3),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY warehouse, date ORDER BY cost, x0, x1, x2, x3) AS rn FROM feasible)
+SELECT warehouse, date, shift_no, shift_label, riders FROM (
+  SELECT warehouse, date, 0 AS shift_no, 'capacity_shift_7_11' AS shift_label, x0 AS riders FROM best WHERE rn = 1
+  UNION ALL SELECT warehouse, date, 1, 'capacity_shift_10_14', x1 FROM best WHERE rn = 1
+  UNION ALL SELECT warehouse, date, 2, 'capacity_shift_13_18', x2 FROM best WHERE rn = 1
+  UNION ALL SELECT warehouse, date, 3, 'capacity_shift_17_23', x3 FROM best WHERE rn = 1)"""
+
+
+def _hourly_needs() -> str:
+    cols = ", ".join(
+        f"CAST(coalesce(max(CASE WHEN hour = {h} THEN riders END), 0) AS BIGINT) AS r{h}" for h in range(24)
+    )
+    return f"""
+hr AS (SELECT warehouse, date, {cols} FROM rr GROUP BY warehouse, date)"""
+
+
+def _cover_search() -> str:
+    """Least riders meeting every covered hour; some optimum stays within each shift's peak."""
+    hours = []
+    for h in range(24):
+        covering = [f"y{n}" for n, s, e in OVERLAP_SHIFTS if s <= h <= e]
+        if covering:
+            hours.append(f"{' + '.join(covering)} >= r{h}")
+    return f"""
+k0 AS (SELECT g.*, hr.* EXCLUDE (warehouse, date), CAST(unnest(range(u0 + 1)) AS BIGINT) AS y0
+       FROM g JOIN hr USING (warehouse, date)),
+k1 AS (SELECT *, CAST(unnest(range(u1 + 1)) AS BIGINT) AS y1 FROM k0),
+k2 AS (SELECT *, CAST(unnest(range(u2 + 1)) AS BIGINT) AS y2 FROM k1),
+cover AS (SELECT warehouse, date, min(y0 + y1 + y2) AS cover_riders FROM k2
+          WHERE {' AND '.join(hours)} GROUP BY warehouse, date)"""
+
+
+def _short_hours() -> str:
+    terms = []
+    for h in range(24):
+        covering = [f"b.x{n}" for n, s, e in OVERLAP_SHIFTS if s <= h <= e]
+        if covering:
+            terms.append(f"CASE WHEN {' + '.join(covering)} < hr.r{h} THEN 1 ELSE 0 END")
+    return " + ".join(terms)
+
+
+QUERIES["plan_model_comparison"] = _with(required(), needs(), search(), _hourly_needs(), _cover_search()) + f"""
+SELECT b.warehouse, b.date, CAST(b.x0 + b.x1 + b.x2 AS BIGINT) AS shift_total_riders,
+       CAST(c.cover_riders AS BIGINT) AS hourly_cover_riders, CAST({_short_hours()} AS INTEGER) AS short_hours
+FROM best b JOIN hr ON hr.warehouse = b.warehouse AND hr.date = b.date
+JOIN cover c ON c.warehouse = b.warehouse AND c.date = b.date"""

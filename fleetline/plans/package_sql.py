@@ -320,3 +320,24 @@ out AS (
   UNION ALL SELECT 'rider_productivity', 'repeated_row', warehouse, count(*) - count(DISTINCT (city, pu)) FROM pr GROUP BY warehouse
   UNION ALL SELECT 'rider_productivity', 'conflicting_rows', warehouse, count(*) FROM prows GROUP BY warehouse HAVING count(*) > 1)
 SELECT source_table, check_name, warehouse, CAST(row_count AS BIGINT) AS row_count FROM out WHERE row_count > 0"""
+
+# The stream's final state equals the batch result.
+QUERIES["streaming_first_closure"] = QUERIES["first_closure"]
+
+QUERIES["streaming_hourly_action_counts"] = """
+SELECT date_trunc('hour', create_at) AS window_start, action, count(DISTINCT event_id) AS events
+FROM status_log WHERE ds = '20220103' AND hh = '03' GROUP BY ALL"""
+
+LATEST = """
+latest AS (
+  SELECT DISTINCT p.* FROM package_snapshot p
+  JOIN (SELECT package_id, max(ds) AS ds FROM package_snapshot GROUP BY package_id) m
+    ON m.package_id = p.package_id AND m.ds = p.ds)"""
+
+QUERIES["package_state_upsert"] = _with(LATEST) + "\nSELECT * FROM latest"
+
+QUERIES["streaming_package_upsert"] = _with(LATEST) + """
+SELECT package_id, venture, lvl1_current_status, lvl1_delivered_updated_ts, ds FROM latest"""
+
+QUERIES["terminal_report_history_upsert"] = _with(REPORT) + """
+SELECT DATE '2021-12-27' AS week_start, package_id, lmsp, terminal_status, delivered_packages, venture FROM report"""
