@@ -40,7 +40,7 @@ def forecast_slots(forecast: DataFrame) -> DataFrame:
 
 
 def forecast_days(forecast: DataFrame):
-    """The distinct forecast dates as one sorted array, checked against the horizon limit."""
+    """The distinct dates of ``forecast`` as one sorted array, checked against the horizon limit."""
     days = forecast.select(F.array_sort(F.collect_set("date")).alias("days"))
     checked = days.select(
         F.when(
@@ -140,8 +140,7 @@ def planning_grid(demand: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("demand_hours"),
         F.sum("riders").cast("long").alias("rider_hours"),
     )
-    days = demand.select(F.array_sort(F.collect_set("date"))).scalar()
-    grid = demand.select("warehouse").distinct().select("warehouse", F.explode(days).alias("date"))
+    grid = demand.select("warehouse").distinct().select("warehouse", F.explode(forecast_days(demand)).alias("date"))
     return grid.join(per_day, ["warehouse", "date"], "left").select(
         "warehouse",
         "date",

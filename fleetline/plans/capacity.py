@@ -198,32 +198,37 @@ def resume_capacity_plan(
     """Finish a stopped run: plan and write only the dates not completely in the summary.
 
     The summary is the long plan partitioned by date.  A date is complete when
-    it holds exactly one row for every store-day shift the plan has for it;
-    other dates are planned again and replace their partition whole, while
-    complete dates are left untouched.  Returns the summary as read back.
+    it holds exactly one row for every shift of every store-day with demand on
+    that date; this is decided from the store-day rows alone, before any
+    search.  Only the other dates are solved, and each replaces its partition
+    whole (dynamic partition overwrite), so complete dates are left untouched.
+    Returns the summary as read back.
     """
-    solved = solve(forecast, productivity, shifts, buffer)
-    plan = opt.plan_rows(solved, shifts)
-    expected = plan.groupBy("date").agg(F.count(F.lit(1)).alias("expected"))
+    needs = opt.day_needs(planning_demand(forecast, productivity, buffer))
+    k = len(shifts)
+    expected = needs.groupBy("date").agg((F.count(F.lit(1)) * F.lit(k)).alias("expected"))
     try:
-        written = spark.read.parquet(summary_path)
-        have = (
-            written.select("warehouse", "date", "shift_no").distinct()
-            .join(plan.select("warehouse", "date", "shift_no"), ["warehouse", "date", "shift_no"], "left_semi")
-            .groupBy("date").agg(F.count(F.lit(1)).alias("have"))
-        )
+        written = spark.read.parquet(summary_path).select("warehouse", "date", "shift_no")
+    except Exception as err:  # no summary written yet
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        written = None
+    if written is None:
+        todo = needs
+    else:
+        ids = [s.shift_no for s in shifts]
+        known = written.where(F.col("shift_no").isin(ids)).join(
+            needs.select("warehouse", "date"), ["warehouse", "date"], "left_semi")
+        have = known.distinct().groupBy("date").agg(F.count(F.lit(1)).alias("have"))
         rows = written.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
         complete = (
             expected.join(have, "date").join(rows, "date")
             .where((F.col("have") == F.col("expected")) & (F.col("rows") == F.col("expected")))
             .select("date")
         )
-    except Exception as err:  # no summary written yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        complete = expected.select("date").limit(0)
-    todo = plan.join(complete, "date", "left_anti")
-    (todo.repartition("date").sortWithinPartitions("date", "warehouse", "shift_no")
+        todo = needs.join(complete, "date", "left_anti")
+    plan = opt.plan_rows(opt.solve_shift_total(todo, shifts), shifts)
+    (plan.repartition("date").sortWithinPartitions("date", "warehouse", "shift_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(summary_path))
     return spark.read.parquet(summary_path).select("warehouse", "date", "shift_no", "shift_label", "riders")
