@@ -107,11 +107,19 @@ def riders_at_buffer(df: DataFrame, buffer=None) -> DataFrame:
         ),
     ).otherwise(F.ceil(F.try_divide(F.try_divide(orders, util), buf)).cast("long"))
     keep = [c for c in df.columns if c not in ("riders",)]
-    return (
-        df.where(orders.isNotNull() & util.isNotNull())
-        .where(~((orders == F.lit(0.0)) & (util == F.lit(0.0))))
-        .select(*keep, riders.alias("riders"))
-    )
+    return drop_unplannable(df).select(*keep, riders.alias("riders"))
+
+
+def drop_unplannable(df: DataFrame) -> DataFrame:
+    """Drop rows without orders or productivity, and 0 orders over 0 productivity."""
+    orders = F.col("forecasted_orders")
+    util = F.col("potential_utilization")
+    return df.where(orders.isNotNull() & util.isNotNull()).where(~((orders == F.lit(0.0)) & (util == F.lit(0.0))))
+
+
+def distinct_keys(demand: DataFrame, column: str) -> DataFrame:
+    """The distinct values of one key column (warehouses, or dates)."""
+    return demand.select(column).distinct()
 
 
 def required_riders(forecast: DataFrame, productivity: DataFrame, buffer: float = 1.0) -> DataFrame:
@@ -140,7 +148,7 @@ def planning_grid(demand: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("demand_hours"),
         F.sum("riders").cast("long").alias("rider_hours"),
     )
-    grid = demand.select("warehouse").distinct().select("warehouse", F.explode(forecast_days(demand)).alias("date"))
+    grid = distinct_keys(demand, "warehouse").select("warehouse", F.explode(forecast_days(demand)).alias("date"))
     return grid.join(per_day, ["warehouse", "date"], "left").select(
         "warehouse",
         "date",

@@ -93,6 +93,16 @@ def closure_events(history: DataFrame, column: str, values: list[str]) -> DataFr
     return history.where(F.col(column).isin(values))
 
 
+def attach_item_rollup(packages: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Left join of the item rollup on package id: item_crossborder and item_count, NULL without items."""
+    r = rollup.select(
+        F.col("package_number").alias("package_id"),
+        F.col("crossborder").alias("item_crossborder"),
+        F.col("items").alias("item_count"),
+    )
+    return packages.join(r, "package_id", "left")
+
+
 def _min_local(cond: F.Column, local: F.Column) -> F.Column:
     return F.min(F.when(cond, local))
 

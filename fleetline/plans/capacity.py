@@ -147,11 +147,18 @@ def write_plan_summary(summary: DataFrame, path: str, fmt: str = "parquet") -> N
      .write.mode("overwrite").partitionBy("date").format(fmt).save(path))
 
 
+def sort_by_hour(details: DataFrame, keys: list[str]) -> DataFrame:
+    """Each output's rows together in one task, ordered by store-day and ascending hour."""
+    return details.repartition(*keys).sortWithinPartitions("date", "warehouse", "hour")
+
+
 def write_plan_details(details: DataFrame, path: str, fmt: str = "parquet", split_by_store: bool = True) -> None:
-    """One output per date, split by store, rows ascending by hour."""
+    """One output per date, split by store, rows ascending by hour.
+
+    With many stores, ``split_by_store=False`` writes one folder per date.
+    """
     keys = ["date", "warehouse"] if split_by_store else ["date"]
-    (details.repartition(*keys).sortWithinPartitions("date", "warehouse", "hour")
-     .write.mode("overwrite").partitionBy(*keys).format(fmt).save(path))
+    sort_by_hour(details, keys).write.mode("overwrite").partitionBy(*keys).format(fmt).save(path)
 
 
 def run_capacity_plan(

@@ -73,12 +73,7 @@ def report_rows(
     """Every report row with all derived columns (rule_no and closure times included)."""
     snap, its, cur, old = report_inputs(packages, items, history, legacy, as_of, log_hour)
     base = pk.local_milestones(pk.distinct_packages(eligible_packages(snap)))
-    rollup = pk.package_item_rollup(its).select(
-        F.col("package_number").alias("package_id"),
-        F.col("crossborder").alias("item_crossborder"),
-        F.col("items").alias("item_count"),
-    )
-    base = base.join(rollup, "package_id", "left")
+    base = pk.attach_item_rollup(base, pk.package_item_rollup(its))
     settled = pk.terminal_time(pk.closure_times(base, pk.first_closure(cur), pk.first_closure_legacy(old)))
     settled = pk.report_attributes(settled).withColumn(
         "lmsp", rules.carrier_class("venture", "lm_3pl_name", "lm_node_name")

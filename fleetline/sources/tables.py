@@ -237,6 +237,27 @@ def read_legacy_status_log(
     return _partition_filter(spark.read.schema(LEGACY_STATUS_LOG_SCHEMA).parquet(path), ds, hh)
 
 
+def read_utilization(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Productivity targets under their planning name (see :func:`read_productivity`)."""
+    return read_productivity(spark, path, fmt)
+
+
+def read_daily_snapshot(spark: SparkSession, path: str, as_of, items: bool = False) -> DataFrame:
+    """Last Sunday's partition, for a run on ``as_of``, of the package snapshot or the order items."""
+    from fleetline.functions.localtime import week_anchors
+
+    ds = week_anchors(as_of).snapshot_ds
+    return read_package_items(spark, path, ds) if items else read_package_snapshot(spark, path, ds)
+
+
+def read_hourly_snapshot(spark: SparkSession, path: str, as_of, hh: str = "03", legacy: bool = False) -> DataFrame:
+    """This Monday's hour-``hh`` partition, for a run on ``as_of``, of either status log."""
+    from fleetline.functions.localtime import week_anchors
+
+    ds = week_anchors(as_of).log_ds
+    return (read_legacy_status_log if legacy else read_status_log)(spark, path, ds, hh)
+
+
 class Tables:
     """The tables of one folder, read through the declared readers above."""
 
