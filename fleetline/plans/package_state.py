@@ -15,6 +15,7 @@ untouched.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +34,15 @@ def latest_per_package(rows: DataFrame, key: str = "package_id", order: str = "d
 
 
 def _latest_version(spark: SparkSession, target: str) -> int | None:
+    """The highest committed version, read from the file listing (no data is scanned)."""
     try:
-        versions = spark.read.parquet(target).select(F.max("version").alias("v")).collect()
+        files = spark.read.parquet(target).inputFiles()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    return versions[0].v
+    versions = {int(m.group(1)) for f in files for m in [re.search(r"/version=(\d+)/", f)] if m}
+    return max(versions) if versions else None
 
 
 def current_state(spark: SparkSession, target: str) -> DataFrame | None:
