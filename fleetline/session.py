@@ -25,6 +25,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state keeps every key (late rows must count), so it lives
+        # in RocksDB rather than on the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if checkpoint_dir is not None:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
