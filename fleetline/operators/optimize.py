@@ -412,13 +412,3 @@ def solve_hourly_cover(needs: DataFrame, shifts: list[Shift]) -> DataFrame:
         *[F.get(F.col("_cover"), index[s.shift_no]).alias(f"y_{s.shift_no}") for s in shifts],
         F.aggregate("_cover", F.lit(0).cast("long"), lambda a, v: a + v).alias("total_riders"),
     )
-
-
-def search_sizes(shifts: list[Shift]) -> dict[str, int]:
-    """How many shifts each component searches and frees (for plan notes and tests)."""
-    out = {}
-    for group in components(shifts):
-        if len(group) > 1:
-            comp = _Component(group)
-            out["_".join(str(s.shift_no) for s in group)] = len(comp.searched)
-    return out
