@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetline.llm import line_dedup, quality, secrets
+from fleetline.llm import line_dedup, quality, secret_scan
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -18,7 +18,7 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Places of secrets in every document, each distinct text scanned once."""
-    return secrets.secrets_digest(_read(spark, folder, "documents"))
+    return secret_scan.secrets_digest(_read(spark, folder, "documents"))
 
 
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
