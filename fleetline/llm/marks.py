@@ -92,8 +92,8 @@ def letters(data: np.ndarray) -> np.ndarray:
     return _LETTERS[data]
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and where each text's words start among them."""
+def word_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where words begin and end, and where each text's words start among them."""
     space = SPACES[data]
     first = ~space
     first[1:] &= space[:-1]
@@ -104,7 +104,13 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     closing = starts[1:][starts[:-1] < starts[1:]] - 1
     last[closing] = ~space[closing]
     begin = np.flatnonzero(first)
-    return Rolling(letters(data)).of(begin, np.flatnonzero(last) + 1), np.searchsorted(begin, starts)
+    return begin, np.flatnonzero(last) + 1, np.searchsorted(begin, starts)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and where each text's words start among them."""
+    begin, end, first = word_places(data, starts)
+    return Rolling(letters(data)).of(begin, end), first
 
 
 def _planes(numbers: np.ndarray) -> bytes:
