@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: The white space that separates words: blank, tab, line feed, vertical tab, form feed, return.
@@ -15,16 +15,22 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NO_ID = 2**63 - 1
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the cluster's shared checkpoint folder.
-
-    The folder is the session's ``spark.checkpoint.dir``; a session without one
-    (a test on one machine) gets a folder of its own.
-    """
-    context = df.sparkSession.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``; on a single machine without one, a folder of its own."""
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; a cluster needs a folder that all machines share")
+        path = tempfile.mkdtemp(prefix="checkpoints-")
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None)
-                                 or tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(path)
+    return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that a lost executor costs no earlier work."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
