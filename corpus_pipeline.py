@@ -18,8 +18,7 @@ from fleetline.llm.text import document_id, shared_folder
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, from hosts that pass them."""
-    measured = quality.measure(docs)
-    return quality.judge(measured, quality.host_verdicts(measured)).where("kept").select(docs.columns)
+    return quality.good_documents(docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ _LETTERS = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) * np.uint
 def bucket_count(docs: DataFrame, text_column: str = "text") -> int:
     """Buckets for the texts of ``docs``: by their size, and a few for every shuffle partition."""
     size = docs.select(F.sum(F.octet_length(text_column))).first()[0] or 0
-    return max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES, 1)
+    return max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES, 1)
 
 
 def keyed_documents(docs: DataFrame, buckets: int, id_column: str, text_column: str) -> DataFrame:

@@ -24,30 +24,44 @@ from fleetline.llm import marks
 from fleetline.llm.text import checkpointed, document_id
 
 CAPACITY = 2048
-#: Words whose ids a worker remembers.
+#: Words whose ids a worker remembers: the first it meets, which hold the frequent ones.
 CACHE = 400_000
-_known: dict[str, dict[bytes, bytes]] = {}
+_tokenizers: dict[str, tuple] = {}
 
 
-def _token_ids(path: str, words: list[bytes]) -> list[bytes]:
-    """Ids of each word, as 32-bit numbers."""
-    known = _known.setdefault(path, {})
-    new = [w for w in words if w not in known]
-    if new:
+def _tokenizer(path: str) -> tuple:
+    """The tokenizer, one of its special tokens as a separator, that token's id, and the words known so far."""
+    if path not in _tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if len(known) + len(new) > CACHE:
-            known.clear()
-            new = words
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, found in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-    return [known[w] for w in words]
+        number, mark = max((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special)
+        _tokenizers[path] = tokenizer, mark, number, {}
+    return _tokenizers[path]
+
+
+def _token_ids(path: str, words: list[bytes]) -> list[bytes]:
+    """Ids of each word, as 32-bit numbers.  New words are tokenised many at a time, parted by a special token."""
+    tokenizer, mark, number, known = _tokenizer(path)
+    new = [w for w in words if w not in known]
+    odd = mark[0].encode()
+    plain = [w for w in new if odd not in w]
+    found = {w: np.array(tokenizer.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+             for w in new if odd in w}
+    for at in range(0, len(plain), 1_000):
+        part = plain[at : at + 1_000]
+        text = b"".join(w + mark.encode() for w in part).decode()
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(ids == number) * 4
+        raw = ids.tobytes()
+        found.update(zip(part, (raw[lo:hi] for lo, hi in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist()))))
+    out = [known.get(w) or found.get(w, b"") for w in words]
+    if len(known) < CACHE:
+        known.update(found)
+    return out
 
 
 def tokenised(data: np.ndarray, starts: np.ndarray, path: str) -> Iterator[np.ndarray]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetline.llm.text import SPACE, SPACE_RUN, checkpointed, words_of
+from fleetline.llm.text import SPACE, SPACE_RUN, checkpointed, document_id, words_of
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -129,6 +129,20 @@ def judge(measured: DataFrame, verdicts: DataFrame, host_column: str = "source")
                          (~failed & F.coalesce("host_kept", F.lit(True))).alias("kept"))
 
 
+def good_documents(docs: DataFrame, id_column: str = "doc_id", host_column: str = "source",
+                   text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass by themselves and come from a host that passes."""
+    key = [document_id(id_column).alias("_id"), F.xxhash64(text_column).alias("_version"),
+           F.col(host_column).cast("string").alias("_source")]
+    # Measured once and written: a filter on the verdict would otherwise measure every text again.
+    measured = checkpointed(measure(docs.select(*key, F.col(text_column).alias("_text")), "_text").drop("_text"))
+    bad = judge(measured, host_verdicts(measured, "_source"), "_source").where(~F.col("kept")).select(
+        "_id", "_version", "_source").distinct()
+    same = ((document_id(id_column) == F.col("_id")) & (F.xxhash64(text_column) == F.col("_version"))
+            & F.col(host_column).cast("string").eqNullSafe(F.col("_source")))
+    return docs.join(bad, same, "left_anti")
+
+
 def quality_digest(docs: DataFrame) -> DataFrame:
     """Per document: the counts, whether it fails by itself, and whether it stays."""
     measured = checkpointed(measure(docs.select("doc_id", "source", "text")).drop("text"))
