@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
 
-# A dense grid pairs every store with every forecast day; the days are the
-# planning horizon, which must stay small enough to ship to every task.
-MAX_PLANNING_DAYS = 3660
-
 
 def by_warehouse(df: DataFrame) -> DataFrame:
     """Hash-partition by warehouse, the key every planning step groups on.
@@ -40,14 +36,8 @@ def forecast_slots(forecast: DataFrame) -> DataFrame:
 
 
 def forecast_days(forecast: DataFrame):
-    """The distinct dates of ``forecast`` as one sorted array, checked against the horizon limit."""
-    days = forecast.select(F.array_sort(F.collect_set("date")).alias("days"))
-    checked = days.select(
-        F.when(
-            F.size("days") <= F.lit(MAX_PLANNING_DAYS), F.col("days")
-        ).otherwise(F.raise_error(F.lit(f"forecast spans more than {MAX_PLANNING_DAYS} days")))
-    )
-    return checked.scalar()
+    """The distinct dates of ``forecast`` as one sorted array: one entry per calendar day, however many stores."""
+    return forecast.select(F.array_sort(F.collect_set("date")).alias("days")).scalar()
 
 
 def zero_filled_forecast(forecast: DataFrame) -> DataFrame:

@@ -29,10 +29,11 @@ MILESTONES = {
 def distinct_packages(snapshot: DataFrame) -> DataFrame:
     """One row per package of a single snapshot day (its copies are identical).
 
-    Partitioning by package id first lets the hash-based ``distinct`` and every
-    later join on package id reuse one shuffle.
+    Partitioning by package id first lets this step and every later join on
+    package id reuse one shuffle.  Copies are told by their id alone, so that
+    columns nobody uses are neither read nor shuffled.
     """
-    return snapshot.repartition("package_id").distinct()
+    return snapshot.repartition("package_id").dropDuplicates(["package_id"])
 
 
 def local_milestones(packages: DataFrame) -> DataFrame:

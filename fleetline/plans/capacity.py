@@ -348,7 +348,9 @@ def plan_tied_optima(spark: SparkSession, root: str, template: str = DEFAULT_TEM
     """Store-days whose shift-total model has more than one optimal plan."""
     t, shifts = _inputs(spark, root, template)
     needs = opt.day_needs(planning_demand(t.forecast(), t.productivity()))
-    return opt.count_optima(needs, shifts).where(F.col("optimal_plans") >= 2)
+    counted = opt.count_optima(needs, shifts)
+    # A filter right on the count would be pushed below the search and run it a second time.
+    return counted.select(F.inline(F.array(F.struct(*counted.columns)))).where(F.col("optimal_plans") >= 2)
 
 
 def plan_hourly_shortfall(spark: SparkSession, root: str, template: str = DEFAULT_TEMPLATE) -> DataFrame:

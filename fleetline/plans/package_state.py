@@ -33,34 +33,33 @@ def latest_per_package(rows: DataFrame, key: str = "package_id", order: str = "d
     return best.select(key, *[F.col("_row")[c].alias(c) for c in others]).select(*rows.columns)
 
 
-def _latest_version(spark: SparkSession, target: str) -> int | None:
-    """The highest committed version, read from the file listing (no data is scanned)."""
-    try:
-        files = spark.read.parquet(target).inputFiles()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    versions = {int(m.group(1)) for f in files for m in [re.search(r"/version=(\d+)/", f)] if m}
-    return max(versions) if versions else None
+def _folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in whichever store they lie."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().toString() for f in found or []]
+
+
+def _numbered(paths: list[str], name: str) -> dict[int, str]:
+    return {int(m.group(1)): p for p in paths for m in [re.search(rf"/{name}=(\d+)(/|$)", p)] if m}
 
 
 def current_state(spark: SparkSession, target: str) -> DataFrame | None:
-    """The latest version of the current-state table, or None before the first apply."""
-    version = _latest_version(spark, target)
-    if version is None:
-        return None
-    return spark.read.parquet(target).where(F.col("version") == F.lit(version)).drop("version")
+    """The latest finished version of the current-state table, or None before the first apply.
+
+    A version counts once its job has committed; what a stopped job left behind does not.
+    """
+    finished = _numbered(_folders(spark, f"{target.rstrip('/')}/version=*/_SUCCESS"), "version")
+    return spark.read.parquet(finished[max(finished)].rsplit("/", 1)[0]) if finished else None
 
 
 def apply_snapshot_rows(spark: SparkSession, target: str, rows: DataFrame) -> DataFrame:
     """Merge snapshot rows into the current-state table; a later ds wins per package."""
-    version = _latest_version(spark, target)
     incoming = rows.select(*STATE_COLUMNS)
     current = current_state(spark, target)
     merged = latest_per_package(incoming if current is None else current.select(*STATE_COLUMNS).unionByName(incoming))
-    next_version = 0 if version is None else version + 1
-    merged.write.mode("overwrite").parquet(f"{target.rstrip('/')}/version={next_version}")
+    begun = _numbered(_folders(spark, f"{target.rstrip('/')}/version=*"), "version")
+    merged.write.parquet(f"{target.rstrip('/')}/version={max(begun, default=-1) + 1}")
     return current_state(spark, target)
 
 
@@ -74,22 +73,27 @@ def apply_snapshot_partition(spark: SparkSession, target: str, packages: DataFra
     return apply_snapshot_rows(spark, target, packages.where(F.col("ds") == F.lit(ds)))
 
 
+def report_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """Every week's rows as its newest finished run left them."""
+    newest: dict[str, tuple[int, str]] = {}
+    for path in _folders(spark, f"{history_path.rstrip('/')}/week_start=*/run=*/_SUCCESS"):
+        week, run = re.search(r"/week_start=([^/]+)/run=(\d+)/", path).groups()
+        newest[week] = max(newest.get(week, (-1, "")), (int(run), path.rsplit("/", 1)[0]))
+    return spark.read.option("basePath", history_path).parquet(*[path for _, path in newest.values()]).select(
+        F.col("week_start").cast("date").alias("week_start"), "package_id", "lmsp", "terminal_status",
+        "delivered_packages", "venture",
+    )
+
+
 def replace_report_week(spark: SparkSession, history_path: str, report: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Replace the history rows of ``as_of``'s week with ``report``; other weeks stay.
 
-    The history is partitioned by week_start, and the write is a dynamic
-    partition overwrite: the new week is staged and swapped in at job commit,
-    so a run that stops midway leaves the previous week's rows in place and a
-    rerun replaces the week whole.
+    Each run writes a folder of its own, and readers take a week's newest
+    finished run.  A run that stops midway changes nothing, and an empty report
+    leaves the week empty.
     """
-    week_start = week_anchors(as_of).last_monday
-    rows = report.select(
-        F.lit(week_start).alias("week_start"), "package_id", "lmsp", "terminal_status",
-        "delivered_packages", "venture",
-    )
-    (rows.repartition("week_start").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(history_path))
-    return spark.read.parquet(history_path).select(
-        F.col("week_start").cast("date").alias("week_start"), "package_id", "lmsp", "terminal_status",
-        "delivered_packages", "venture",
-    )
+    week = f"{history_path.rstrip('/')}/week_start={week_anchors(as_of).last_monday}"
+    begun = _numbered(_folders(spark, f"{week}/run=*"), "run")
+    report.select("package_id", "lmsp", "terminal_status", "delivered_packages", "venture").write.parquet(
+        f"{week}/run={max(begun, default=-1) + 1}")
+    return report_history(spark, history_path)

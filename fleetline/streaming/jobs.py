@@ -26,7 +26,6 @@ from fleetline.functions.localtime import ntz_literal, to_local_time
 from fleetline.operators import demand as dm
 from fleetline.sources.tables import FORECAST_SCHEMA, PACKAGE_SCHEMA, STATUS_LOG_SCHEMA, nan_to_null
 
-DEFAULT_TIMEOUT_S = 600
 
 
 def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
@@ -36,10 +35,12 @@ def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
     return reader.parquet(path)
 
 
-def _run(query_writer, timeout_s: int) -> None:
+def _run(query_writer, timeout_s: int | None) -> None:
+    """Run until all available input is processed; without a time limit, however long that takes."""
     query = query_writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query did not finish within {timeout_s}s")
     if query.exception() is not None:
@@ -65,7 +66,7 @@ def read_change_log(spark: SparkSession, path: str) -> DataFrame:
 
 def streaming_required_riders(
     spark: SparkSession, source: str, productivity: DataFrame, sink: str, checkpoint: str,
-    max_files: int | None = 1, timeout_s: int = DEFAULT_TIMEOUT_S,
+    max_files: int | None = None, timeout_s: int | None = None,
 ) -> DataFrame:
     """Riders per forecast row as rows arrive, joined to static productivity.
 
@@ -89,7 +90,7 @@ def streaming_required_riders(
 
 def streaming_first_closure(
     spark: SparkSession, source: str, table: str, checkpoint: str,
-    max_files: int | None = 1, timeout_s: int = DEFAULT_TIMEOUT_S,
+    max_files: int | None = None, timeout_s: int | None = None,
 ) -> DataFrame:
     """Earliest local closing and cancelling time per package as status events stream in."""
     log = _source(spark, source, STATUS_LOG_SCHEMA, max_files)
@@ -120,7 +121,7 @@ def first_closure_table(spark: SparkSession, table: str) -> DataFrame:
 
 def streaming_hourly_action_counts(
     spark: SparkSession, source: str, table: str, checkpoint: str,
-    max_files: int | None = 1, timeout_s: int = DEFAULT_TIMEOUT_S,
+    max_files: int | None = None, timeout_s: int | None = None,
 ) -> DataFrame:
     """Distinct events per stored hour and action as the log streams in, late rows included."""
     log = _source(spark, source, STATUS_LOG_SCHEMA, max_files)
@@ -148,7 +149,7 @@ def hourly_action_counts_table(spark: SparkSession, table: str) -> DataFrame:
 
 def streaming_package_upsert(
     spark: SparkSession, source: str, table: str, checkpoint: str,
-    max_files: int | None = 1, timeout_s: int = DEFAULT_TIMEOUT_S,
+    max_files: int | None = None, timeout_s: int | None = None,
 ) -> DataFrame:
     """Current package state from snapshot rows streaming in; a later ds wins.
 
