@@ -25,7 +25,8 @@ STARTS = 8
 MEET = 128
 #: Vectors compared with each other to begin with.
 LEAF = 1_250
-EDGES = "node long, other long, score float"
+#: A link is fresh if the latest comparison found it.
+EDGES = "node long, other long, score float, fresh boolean"
 
 
 def usable(vector: Column) -> Column:
@@ -69,7 +70,8 @@ def _best(names: np.ndarray, unit: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 
 def _edges(found: list[tuple]) -> pa.Table:
     columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.float32)]
-    return pa.table({"node": columns[0], "other": columns[1], "score": columns[2].astype(np.float32)})
+    fresh = columns[3] if len(columns) > 3 else np.ones(len(columns[0]), bool)
+    return pa.table({"node": columns[0], "other": columns[1], "score": columns[2].astype(np.float32), "fresh": fresh})
 
 
 def _along(seed: int):
@@ -101,16 +103,15 @@ def _leaves(seed: int):
 
 
 def _nearest(table: pa.Table) -> pa.Table:
-    """The nearest ``LINKS`` different others of each node."""
-    node, other, score = (table.column(c).to_numpy() for c in ("node", "other", "score"))
-    order = np.lexsort((other, -score, node))
-    node, other, score = node[order], other[order], score[order]
-    _, first = np.unique(np.stack([node, other]), axis=1, return_index=True)
-    first.sort()
-    node, other, score = node[first], other[first], score[first]
-    start = np.searchsorted(node, node)
-    keep = np.arange(len(node)) - start < LINKS
-    return _edges([(node[keep], other[keep], score[keep])])
+    """The nearest ``LINKS`` different others of each node; a link found again is not fresh."""
+    node, other, score, fresh = (table.column(c).to_numpy() for c in ("node", "other", "score", "fresh"))
+    order = np.lexsort((-score, fresh, other, node))
+    a, b = node[order], other[order]
+    order = order[np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])[: len(order)]]
+    order = order[np.lexsort((other[order], -score[order], node[order]))]
+    node = node[order]
+    order = order[np.arange(len(node)) - np.searchsorted(node, node) < LINKS]
+    return _edges([(table.column("node").to_numpy()[order], other[order], score[order], fresh[order])])
 
 
 def _meet(table: pa.Table) -> pa.Table:
@@ -155,13 +156,12 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
         place = F.xxhash64("at", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("place")
         reach = codes.join(graph.groupBy("node").agg(F.min("score").alias("worst")), "node")
         met = visits.join(checkpointed(busy), "at").select("node", place).join(reach, "node")
-        better = nearest(graph.union(
+        graph = nearest(graph.withColumn("fresh", F.lit(False)).union(
             met.groupBy(_dealt("place", count * LINKS, spark)).applyInArrow(_meet, EDGES)))
-        changed = better.join(graph, ["node", "other"], "left_anti").count()
-        graph = better
+        changed = graph.agg(F.count_if("fresh")).first()[0]
         if changed <= CHANGE * LINKS * count:
             break
-    return graph
+    return graph.drop("fresh")
 
 
 def cosine(a: Column, b: Column) -> Column:
