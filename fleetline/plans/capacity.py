@@ -143,7 +143,7 @@ def short_hours(shifts: list[Shift], prefix: str = "x_") -> F.Column:
 
 def write_plan_summary(summary: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write the long summary partitioned by date, replacing the previous one."""
-    (summary.repartition("date").sortWithinPartitions("date", "warehouse", "shift_no")
+    (summary.repartitionByRange("date", "warehouse").sortWithinPartitions("date", "warehouse", "shift_no")
      .write.mode("overwrite").partitionBy("date").format(fmt).save(path))
 
 
@@ -171,8 +171,15 @@ def run_capacity_plan(
     buffer: float = 1.0,
     fmt: str = "parquet",
     input_fmt: str = "parquet",
+    warehouses: list[str] | None = None,
+    dates: list | None = None,
 ) -> dict[str, str]:
-    """Plan every store-day and write ``summary`` and ``details`` under ``output_path``.
+    """Plan every store-day and write ``solved``, ``summary`` and ``details`` under ``output_path``.
+
+    ``solved`` (always Parquet) holds the plan's store-day rows; the other two
+    are read from it, so the search runs once.  ``warehouses`` and ``dates``
+    limit the run to those stores and days.  Each run replaces what the path
+    held, so give a partial run a path of its own.
 
     Fails on an invalid template, on positive orders with zero productivity and
     when a store-day has no feasible plan.
@@ -182,13 +189,10 @@ def run_capacity_plan(
     forecast = read_forecast(spark, forecast_path, input_fmt)
     productivity = read_productivity(spark, productivity_path, input_fmt)
     shifts = sh.template_shifts(read_shift_templates(spark, templates_path, input_fmt), template)
-    demand = planning_demand(forecast, productivity, buffer)
-    solved = opt.solve_shift_total(opt.day_needs(demand, with_orders=True), shifts)
-    if spark.sparkContext.getCheckpointDir():
-        # Summary and details are two writes: solve once, on reliable storage,
-        # so that neither a second write nor a lost executor re-runs the search.
-        solved = solved.checkpoint()
-    out = {"summary": f"{output_path.rstrip('/')}/summary", "details": f"{output_path.rstrip('/')}/details"}
+    demand = dm.select_demand(planning_demand(forecast, productivity, buffer), warehouses, dates)
+    out = {name: f"{output_path.rstrip('/')}/{name}" for name in ("solved", "summary", "details")}
+    opt.solve_shift_total(opt.day_needs(demand, with_orders=True), shifts).write.mode("overwrite").parquet(out["solved"])
+    solved = spark.read.parquet(out["solved"])
     write_plan_summary(opt.plan_rows(solved, shifts), out["summary"], fmt)
     write_plan_details(plan_details(solved, shifts), out["details"], fmt)
     return out

@@ -56,6 +56,21 @@ def test_capacity_plan_job_writes_summary_and_sorted_details(spark, scratch):
     assert spark.read.parquet(out["summary"]).count() == expected.count()
 
 
+def test_capacity_plan_job_for_chosen_stores_and_dates(spark, scratch):
+    t = tables.Tables(spark, ROOT)
+    whole = capacity.capacity_plan_for(spark, ROOT)
+    first, last = whole.agg(F.min(F.struct("warehouse", "date")), F.max(F.struct("warehouse", "date"))).first()
+    stores, days = [first.warehouse, last.warehouse], [first.date]
+    out = capacity.run_capacity_plan(
+        spark, t.path("hourly_forecast"), t.path("rider_productivity"), t.path("shift_templates"), scratch,
+        warehouses=stores, dates=days)
+    expected = whole.where(F.col("warehouse").isin(stores) & F.col("date").isin(days)).collect()
+    assert expected
+    assert rows_of(spark.read.parquet(out["summary"]).select(*whole.columns).collect()) == rows_of(expected)
+    details = spark.read.parquet(out["details"]).select("warehouse", "date").distinct().collect()
+    assert {tuple(r) for r in details} == {(r.warehouse, r.date) for r in expected}
+
+
 def test_invalid_template_fails(spark, scratch):
     t = tables.Tables(spark, ROOT)
     with pytest.raises(ValueError, match="invalid"):
