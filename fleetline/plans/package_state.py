@@ -7,15 +7,15 @@ leaves the previous version current.  Merging keeps, per package, the row of
 the latest ``ds``; rows of an equal or earlier ``ds`` never replace it, which
 makes re-applying a partition change nothing.
 
-The report history is partitioned by ``week_start``; a run replaces exactly
-its week's partition with a dynamic partition overwrite, leaving other weeks
-untouched.
+The report history is partitioned by ``week_start``; each run of a week has a
+folder of its own, and readers take the newest finished one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +79,16 @@ def report_history(spark: SparkSession, history_path: str) -> DataFrame:
     for path in _folders(spark, f"{history_path.rstrip('/')}/week_start=*/run=*/_SUCCESS"):
         week, run = re.search(r"/week_start=([^/]+)/run=(\d+)/", path).groups()
         newest[week] = max(newest.get(week, (-1, "")), (int(run), path.rsplit("/", 1)[0]))
-    return spark.read.option("basePath", history_path).parquet(*[path for _, path in newest.values()]).select(
-        F.col("week_start").cast("date").alias("week_start"), "package_id", "lmsp", "terminal_status",
-        "delivered_packages", "venture",
-    )
+    # Weeks written before each run had a folder of its own hold their files directly.
+    plain = [path for path in _folders(spark, f"{history_path.rstrip('/')}/week_start=*/*.parquet")
+             if re.search(r"/week_start=([^/]+)/", path).group(1) not in newest]
+    weeks = [
+        spark.read.option("basePath", history_path).parquet(*paths).select(
+            F.col("week_start").cast("date").alias("week_start"), "package_id", "lmsp", "terminal_status",
+            "delivered_packages", "venture")
+        for paths in ([path for _, path in newest.values()], plain) if paths
+    ]
+    return reduce(DataFrame.unionByName, weeks)
 
 
 def replace_report_week(spark: SparkSession, history_path: str, report: DataFrame, as_of: dt.date | str) -> DataFrame:
