@@ -3,9 +3,11 @@
 Each document is the set of its word shingles.  One hash per shingle fills the
 bins of a signature (one-permutation hashing); bins left empty copy a bin drawn
 for them at random (optimal densification).  Bands of the signature name
-buckets.  In a bucket every document is compared with two centres only, its
-smallest and its largest id, so pairs grow with documents and not with their
-square.  Similarity is then computed on the full sets.
+buckets.  In a bucket every document is first compared with two centres: the
+smallest id, and the document that shares the largest buckets, which is the
+original if the others are its edits.  Then those that are still in different
+groups are compared with each other, so that no pair of a bucket is missed and
+yet a large group costs few comparisons.  Similarity is computed on the full sets.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetline.llm import marks
@@ -97,20 +99,89 @@ def _compare(words: int, percent: int):
     return run
 
 
+def _meet(words: int, percent: int):
+    """Compare the outsiders of a bucket with its members, but for those already in one group (``version``)."""
+    def run(table: pa.Table) -> pa.Table:
+        keys, sets = [], []
+        for ids, data, starts in marks.pieces(iter(table.select(["id", "version", "home", "text"]).to_batches())):
+            for key, shingles in zip(ids, shingle_sets(data, starts, words)):
+                if len(shingles):
+                    keys.append(key)
+                    sets.append(shingles)
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        if sets:
+            names, group, outside = np.array(keys).T
+            sizes = np.array([len(x) for x in sets])
+            first = np.cumsum(sizes) - sizes
+            codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+            held = np.zeros(codes.max() + 1, np.int32)
+            for i in np.flatnonzero(outside):
+                own = codes[first[i] : first[i] + sizes[i]]
+                apart = group != group[i]
+                if not apart.any():
+                    break
+                held[own] = 1
+                both = np.add.reduceat(held[codes], first)
+                held[own] = 0
+                near = apart & (100 * both >= percent * (sizes + sizes[i] - both))
+                a.append(np.full(near.sum(), names[i]))
+                b.append(names[near])
+                group[np.isin(group, group[near])] = group[i]
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+    return run
+
+
+def _remaining(shared: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between documents that share a bucket but no group yet.
+
+    Of two such documents at least one is outside the bucket's most frequent
+    group.  These outsiders meet all members, part by part.
+    """
+    grouped = checkpointed(
+        shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
+        .select("bucket", "id", F.coalesce("component", "id").alias("version")))
+    # Buckets with the same members count once.
+    open_ = checkpointed(
+        grouped.groupBy("bucket").agg(
+            F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("x"),
+            F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"), F.mode("version").alias("most"),
+            F.min("version").alias("low"), F.max("version").alias("high"))
+        .where(F.col("low") < F.col("high")).groupBy("members", "x", "y")
+        .agg(F.min(F.struct("bucket", "most")).alias("one")).select("members", "one.*"))
+    inside = checkpointed(grouped.join(open_, "bucket").withColumn("outside", F.col("version") != F.col("most")))
+    counts = checkpointed(inside.groupBy("bucket").agg(F.count_if("outside").alias("outsiders")))
+
+    def parts(count: str) -> Column:
+        return F.ceil(F.col(count) * 2 / STAR)
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), parts(count) - 1))
+
+    dealt = inside.join(counts, "bucket")
+    members = dealt.select("bucket", every("outsiders").alias("row"), F.pmod(F.xxhash64("id"), parts("members")).alias("column"),
+                           "id", "version", F.lit(0).cast("long").alias("home"))
+    outsiders = dealt.where("outside").select(
+        "bucket", F.pmod(F.xxhash64("id"), parts("outsiders")).alias("row"), every("members").alias("column"),
+        "id", "version", F.lit(1).cast("long").alias("home"))
+    return checkpointed(members.union(outsiders).join(texts, "id").groupBy("bucket", "row", "column").applyInArrow(
+        _meet(words, percent), "a long, b long"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """node, component: the smallest node that ``links`` (a, b) reach from each node.
 
-    Every round each node takes the least label around it and then the label of
-    that label, so the rounds grow with the logarithm of the longest chain.
+    Every round all nodes of one label take the least label around any of them,
+    and then the label of that label, so that long chains need few rounds.
     """
     both = checkpointed(links.select("a", "b").union(links.select("b", "a")).distinct())
     labels = checkpointed(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")))
     while True:
         around = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
             F.min("label").alias("near"))
-        closer = labels.join(around, "node").select("node", "label", F.least("label", "near").alias("next"))
+        closer = labels.join(around, "node").groupBy("label").agg(F.min(F.least("label", "near")).alias("next"))
         jumped = closer.join(labels.select(F.col("node").alias("next"), F.col("label").alias("far")), "next", "left")
-        moved = checkpointed(jumped.select("node", F.col("label").alias("old"), F.least("next", "far").alias("label")))
+        moved = checkpointed(labels.join(jumped, "label").select(
+            "node", F.col("label").alias("old"), F.least("next", "far").alias("label")))
         labels = moved.select("node", "label")
         if moved.where(F.col("old") != F.col("label")).isEmpty():
             return labels.withColumnRenamed("label", "component")
@@ -134,12 +205,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
         signed.where(F.col("content").isNotNull()).groupBy("content")
         .agg(F.min(F.struct("id", "bands")).alias("first")).select("content", "first.*"))
     buckets = nodes.select("id", F.explode("bands").alias("bucket"))
+    sizes = checkpointed(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1))
+    shared = checkpointed(buckets.join(sizes, "bucket"))
+    weights = checkpointed(shared.groupBy("id").agg(F.sum("members").alias("weight")))
     centres = checkpointed(
-        buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-        .where(F.col("low") < F.col("high")))
+        shared.join(weights, "id").groupBy("bucket")
+        .agg(F.min("id").alias("low"), F.max(F.struct("weight", -F.col("id"), "id")).getField("id").alias("hub")))
     stars = checkpointed(
-        buckets.join(centres, "bucket").where(F.col("id") != F.col("low"))
-        .select("id", F.explode(F.array("low", "high")).alias("centre")).where(F.col("id") != F.col("centre"))
+        shared.join(centres, "bucket").where(F.col("id") != F.col("low"))
+        .select("id", F.explode(F.array("low", "hub")).alias("centre")).where(F.col("id") != F.col("centre"))
         .distinct())
     # A large star is cut into parts that each bring the centre's text along.
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / STAR)).alias("part")
@@ -147,8 +221,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     members = checkpointed(stars.join(sizes, "centre").select("centre", part, "id"))
     wanted = members.select("centre", "part", "id", F.lit(False).alias("is_centre")).union(
         members.select("centre", "part").distinct().select("centre", "part", "centre", F.lit(True)))
-    links = wanted.join(keyed, "id").groupBy("centre", "part").applyInArrow(_compare(words, percent), "a long, b long")
+    links = checkpointed(
+        wanted.join(keyed, "id").groupBy("centre", "part").applyInArrow(_compare(words, percent), "a long, b long"))
     groups = components(links)
+    more = _remaining(shared, groups, keyed, words, percent)
+    if not more.isEmpty():
+        groups = components(links.union(more))
     named = checkpointed(
         nodes.select("content", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
         .select("content", F.coalesce("component", "id").alias("component")))

@@ -160,6 +160,24 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert found(near_dedup.near_digest(docs)) == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_near_duplicates_of_a_large_group_are_found_whatever_its_ids(spark):
+    # Texts made up for the test: edits that resemble their original but not each other, and a chain of edits of edits.
+    rng = random.Random(8)
+
+    def edited(words, n, name):
+        out = list(words)
+        for k in rng.sample(range(0, 400, 4), n):
+            out[k] = f"{name}x{k}"
+        return out
+
+    original, step = [f"a{k}" for k in range(400)], [f"b{k}" for k in range(400)]
+    texts = {i: original if i == 75 else edited(original, 7, i) for i in range(150)}
+    for i in rng.sample(range(200, 280), 80):
+        texts[i] = step = edited(step, 4, i)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    assert {i: v[1] for i, v in found(near_dedup.near_digest(docs)).items()} == {i: 0 if i < 150 else 200 for i in texts}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90)], "a long, b long")
     assert found(near_dedup.components(links)) == {**{i: (0,) for i in range(41)}, 90: (90,), 100: (90,)}
