@@ -36,28 +36,47 @@ NAMES = re.compile(
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "beside", "chars", "linked", "tags", "links", "first", "last", "density")
+    __slots__ = ("tag", "parent", "children", "hidden", "suspect", "beside", "plain", "chars", "linked", "tags", "links",
+                 "first", "last", "density")
 
-    def __init__(self, tag: str, parent: Element | None, beside: bool, first: int):
-        self.tag, self.parent, self.beside, self.first = tag, parent, beside, first
+    def __init__(self, tag: str, parent: Element | None, hidden: bool, suspect: bool, first: int):
+        self.tag, self.parent, self.hidden, self.suspect, self.first = tag, parent, hidden, suspect, first
+        self.beside = hidden
         self.children: list[Element] = []
-        self.chars = self.linked = self.tags = self.links = self.last = 0
+        self.plain = self.chars = self.linked = self.tags = self.links = self.last = 0
         self.density = 0.0
 
 
 class Page(HTMLParser):
-    """Elements and text blocks of a page; text of elements beside the article is left out at once."""
+    """Elements and text blocks of a page, and which elements are beside the article."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.body = self.at = Element("body", None, False, 0)
+        self.body = self.at = Element("body", None, False, False, 0)
         self.elements = [self.body]
-        self.blocks: list[list[str]] = [[]]
+        self.blocks: list[list[tuple[Element, str]]] = [[]]
         self.unseen: list[str] = []
         self.feed(html)
         self.close()
         while self.at is not None:
             self._leave()
+        self._leave_out()
+
+    def _leave_out(self) -> None:
+        """Leave out what looks like no article, unless it holds most of the text or the longest article or main element."""
+        for e in reversed(self.elements):
+            e.plain += e.chars - e.linked
+            if e.parent is not None:
+                e.parent.plain += e.plain
+        around, at = set(), max((e for e in self.elements if e.tag in ("article", "main")), key=lambda e: e.plain, default=self.body)
+        while at.parent is not None:
+            at = at.parent
+            around.add(at)
+        for e in self.elements[1:]:
+            few = 2 * e.plain <= self.body.plain and e not in around
+            e.beside = e.hidden or e.parent.beside or e.suspect and few
+            if e.beside:
+                e.chars = e.linked = 0
 
     def _leave(self) -> None:
         element = self.at
@@ -97,8 +116,8 @@ class Page(HTMLParser):
         named = any(k in ("class", "id", "role") and v and NAMES.search(v) for k, v in attrs)
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         top = tag == "header" and not self._inside({"article", "main"})
-        element = Element(tag, self.at, self.at.beside or tag in BESIDE or top or hidden or named and tag not in ("article", "main")
-                          or named and self._inside({"article", "main"}), len(self.blocks) - 1)
+        suspect = tag in BESIDE or top or named and (tag not in ("article", "main") or self._inside({"article", "main"}))
+        element = Element(tag, self.at, self.at.hidden or hidden, suspect, len(self.blocks) - 1)
         self.at.children.append(element)
         self.elements.append(element)
         self.at = element
@@ -117,9 +136,9 @@ class Page(HTMLParser):
             self._end({tag}, {"td", "th"} - {tag} if tag not in ("table", "tr", "tbody") else set())
 
     def handle_data(self, data: str) -> None:
-        if self.unseen or self.at.beside:
+        if self.unseen or self.at.hidden:
             return
-        self.blocks[-1].append(data)
+        self.blocks[-1].append((self.at, data))
         n = len(data.strip())
         self.at.chars += n
         if n and self._inside({"a"}):
@@ -162,7 +181,7 @@ def main_text(html: str) -> str:
                    and around is None]
         at = at.parent
     wanted = sorted({i for e in chosen for i in range(e.first, e.last)})
-    lines = (" ".join("".join(page.blocks[i]).split()) for i in wanted)
+    lines = (" ".join("".join(x for e, x in page.blocks[i] if not e.beside).split()) for i in wanted)
     return "\n".join(x for x in lines if x)
 
 

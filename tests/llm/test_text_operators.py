@@ -256,6 +256,15 @@ def test_page_text_is_the_article(spark):
     assert got == {1: ("u", text, len(text)), 2: (None, "", 0), 3: ("v", "", 0)}
 
 
+@pytest.mark.parametrize("wrapper", ["<form>{}</form>", "<div class='has-sidebar'>{}</div>", "<div id='no-sidebar'><main>{}</main></div>"])
+def test_page_text_inside_a_wrapper_that_looks_like_no_article(wrapper):
+    # A page made up for the test.
+    story = "<div><p>A long paragraph about fish and ponds.</p><p>A second one that is long enough as well.</p></div>"
+    page = wrapper.format(f"{story}<div class='sidebar'><p>Other things</p></div>")
+    assert main_text.main_text(f"<html><body>{page}</body></html>") == (
+        "A long paragraph about fish and ponds.\nA second one that is long enough as well.")
+
+
 def test_empty_tables(spark, docs):
     none, tokens = docs.limit(0), os.environ["TOKENIZER_DIR"]
     for digest in (line_dedup.line_dedup_digest, quality.quality_digest, secret_scan.secrets_digest,
