@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetline.llm import line_dedup, near_dedup, packing, quality, secret_scan
-from fleetline.llm.text import document_id, shared_folder
+from fleetline.llm.text import checkpointed, document_id, shared_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,10 +27,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of every group of near-duplicates."""
-    groups = near_dedup.near_duplicates(docs)
-    others = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias("_other")).distinct()
-    return docs.join(others, document_id("doc_id") == F.col("_other"), "left_anti")
+    """The first document of every group of near-duplicates; rows without a doc_id come last, and ids may repeat."""
+    keyed = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_dedup.near_duplicates(keyed, id_column="_row").select(F.col("id").alias("_row"), "component")
+    first = (keyed.select("_row", document_id("doc_id").alias("id")).join(groups, "_row")
+             .groupBy("component").agg(F.min(F.struct("id", "_row")).alias("first")).select("first._row"))
+    return keyed.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
