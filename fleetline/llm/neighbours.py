@@ -9,6 +9,7 @@ graph greedily from the query's own place.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -204,13 +205,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_colu
     """The ``k`` nearest other rows of each query row: query_id, rank, the row's id and the cosine.
 
     Equal vectors are one node of the graph and all count as results; ties go to
-    smaller ids.  Rows without an id, repeated ids beyond the first meeting, and
-    vectors that are null, zero, not finite or shorter than the longest take no part.
+    smaller ids.  Vectors are compared with those of their own length.  Rows without
+    an id, repeated ids beyond the first meeting, and vectors that are null, zero or
+    not finite take no part.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<float>").alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("is_query")).where(F.col("id").isNotNull() & usable(F.col("vector")))
-    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    rows = rows.where(F.size("vector") == longest)
+    # A length without queries has no results.
+    asked = rows.groupBy(F.size("vector").alias("n")).agg(F.max("is_query").alias("asked")).where("asked").orderBy("n")
+    found = [_nearest_of_length(rows.where(F.size("vector") == n), k, id_column) for n in [r.n for r in asked.collect()] or [0]]
+    return reduce(DataFrame.union, found)
+
+
+def _nearest_of_length(rows: DataFrame, k: int, id_column: str) -> DataFrame:
+    """The results of ``rows`` (id, vector, is_query), whose vectors are equally long."""
     nodes = checkpointed(rows.groupBy("vector").agg(F.min("id").alias("node")).select("node", "vector"))
     members = rows.select("id", "vector", "is_query").join(nodes, "vector").select("id", "node", "is_query")
     members = checkpointed(members.distinct())

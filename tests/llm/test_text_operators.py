@@ -241,6 +241,13 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert hits >= 0.9 * 5 * len(near)
 
 
+def test_vectors_of_another_length_take_no_results_away(spark):
+    rows = [(i, [1.0, i / 10, 0.0]) for i in range(6)] + [(50, [1.0, 2.0, 3.0, 4.0])]
+    got = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"),
+                                        F.col("vec_id") % 50 == 0, k=2).collect()
+    assert {(r.query_id, r["rank"], r.vec_id) for r in got} == {(0, 1, 1), (0, 2, 2)}
+
+
 def test_page_text_is_the_article(spark):
     # A page made up for the test.
     page = """<html><head><title>t</title><style>p{}</style></head><body><nav><a href=1>Home</a></nav>
