@@ -2,8 +2,9 @@
 
 Encoding joins neighbouring symbols into ever longer pieces, the best-ranked
 candidate first.  With dropout, each candidate is skipped if a hash of the seed,
-the word and the places it joins falls below the rate, so that equal words are
-cut in different ways and yet every run gives the same ids.
+the document, the word's place in it and the places it joins falls below the rate,
+so that every occurrence of a word is cut in its own way and yet every run gives
+the same ids.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 from fleetline.llm import marks
 from fleetline.llm.text import document_id
 
-#: Ways in which one word may be cut within a task; each occurrence draws one of them.
-DRAWS = 8
 NONE = np.int64(2**31 - 1)
 SPACE = 0x2581
 _loaded: dict[str, Vocabulary] = {}
@@ -85,18 +84,23 @@ def vocabulary(path: str) -> Vocabulary:
     return _loaded[path]
 
 
-def segment(points: np.ndarray, sizes: np.ndarray, keys: np.ndarray, rate: float, known: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+def _skipped(keys: np.ndarray, joins: np.ndarray, rate: float) -> np.ndarray:
+    """Whether words with these keys skip these candidates."""
+    return marks.mix(keys ^ joins) < np.uint64(min(rate, 1 - 2**-50) * 2.0**64)
+
+
+def segment(points: np.ndarray, sizes: np.ndarray, keys: np.ndarray, rate: float, known: Vocabulary,
+            seen: list | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of many words (code points, word sizes, a key per word), and how many each word has.
 
     All words go through their agendas side by side: in each round every word
-    makes the best join it has left.
+    makes the best join it has left.  ``seen`` collects all candidates: words, and hashes of what they join.
     """
     first = np.cumsum(sizes) - sizes
     word = np.repeat(np.arange(len(sizes)), sizes)
     place = np.arange(len(points))
     symbol = known.char[points]
     symbol = np.where(symbol < 0, -points.astype(np.int64) - 1, symbol)
-    limit = np.uint64(min(rate, 1 - 2**-50) * 2.0**64)
 
     def candidates(at: np.ndarray) -> np.ndarray:
         """What the symbols at ``at`` make with their right neighbours."""
@@ -105,13 +109,16 @@ def segment(points: np.ndarray, sizes: np.ndarray, keys: np.ndarray, rate: float
         near = near[word[at[near]] == word[at[near] + 1]]
         a = at[near]
         joined = known.join(symbol[a], symbol[a + 1])
-        if rate:
+        if rate or seen is not None:
             some = np.flatnonzero(joined >= 0)
             b = a[some]
             start = (place[b] - first[word[b]]).astype(np.uint64)
             middle = (place[b + 1] - first[word[b]]).astype(np.uint64)
-            draw = marks.mix(keys[word[b]] ^ marks.mix(start << np.uint64(32) | middle) ^ joined[some].astype(np.uint64))
-            joined[some[draw < limit]] = -1
+            joins = marks.mix(start << np.uint64(32) | middle) ^ joined[some].astype(np.uint64)
+            if seen is not None:
+                seen.append((word[b], joins))
+            if rate:
+                joined[some[_skipped(keys[word[b]], joins, rate)]] = -1
         out[near] = joined
         return out
 
@@ -174,22 +181,29 @@ def encode_texts(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, rate: fl
     offsets = np.append(begin, len(data)).astype(np.int32)
     words = pa.Array.from_buffers(pa.string(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
     coded = words.dictionary_encode()
-    draw = opening
-    if rate:
-        doc = np.repeat(np.arange(len(ids)), np.diff(first))
-        place = (np.arange(len(begin)) - first[doc]).astype(np.uint64)
-        own = marks.mix(ids[:, 0].astype(np.uint64) + np.uint64(seed) * np.uint64(marks.BASE))
-        draw = (marks.mix(own[doc] + place) % np.uint64(DRAWS)) << np.uint64(1) | opening
-    kinds, which = np.unique(coded.indices.to_numpy().astype(np.int64) * 2 * DRAWS + draw.astype(np.int64), return_inverse=True)
+    kinds, which = np.unique(coded.indices.to_numpy().astype(np.int64) * 2 + opening.astype(np.int64), return_inverse=True)
     texts = coded.dictionary.to_pylist()
-    spelt = ["▁" * (k & 1) + texts[k // (2 * DRAWS)].replace("▁", "\U0010ffff").replace(" ", "▁") for k in kinds.tolist()]
+    spelt = ["▁" * (k & 1) + texts[k // 2].replace("▁", "\U0010ffff").replace(" ", "▁") for k in kinds.tolist()]
     points = np.frombuffer("".join(spelt).encode("utf-32-le"), "<u4")
     sizes = np.array([len(x) for x in spelt], np.int64)
-    word_keys = np.zeros(len(kinds), np.uint64)
-    if rate and len(kinds):
-        word_keys = marks.Rolling(marks.mix(points.astype(np.uint64) + np.uint64(1))).of(np.cumsum(sizes) - sizes, np.cumsum(sizes))
-        word_keys = marks.mix(word_keys ^ marks.mix((kinds % (2 * DRAWS) // 2 + 1).astype(np.uint64) + np.uint64(seed) * np.uint64(DRAWS)))
-    symbols, counts = segment(points, sizes, word_keys, rate, known)
+    seen = [] if rate else None
+    symbols, counts = segment(points, sizes, np.zeros(len(kinds), np.uint64), 0, known, seen)
+    if seen:
+        doc = np.repeat(np.arange(len(ids)), np.diff(first))
+        place = (np.arange(len(begin)) - first[doc]).astype(np.uint64)
+        own = marks.mix(ids[:, 0].astype(np.uint64) + np.uint64(seed) * np.uint64(marks.BASE))
+        keys = marks.mix(own[doc] + place)
+        # Occurrences that skip no candidate share the plain cut of their word; all others are cut one by one.
+        word, joins = (np.concatenate(x) for x in zip(*seen))
+        joins, n = joins[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(kinds))
+        tries = n[which]
+        skips = _skipped(np.repeat(keys, tries), _spread(joins, (np.cumsum(n) - n)[which], tries), rate)
+        varied = np.unique(np.repeat(np.arange(len(which)), tries)[skips])
+        kind = which[varied]
+        more, more_counts = segment(_spread(points, (np.cumsum(sizes) - sizes)[kind], sizes[kind]), sizes[kind], keys[varied],
+                                    rate, known)
+        which[varied] = len(counts) + np.arange(len(varied))
+        symbols, counts = np.concatenate([symbols, more]), np.concatenate([counts, more_counts])
     symbols[symbols == -0x10FFFF - 1] = -SPACE - 1  # a "▁" of the text itself is spelt in bytes
     symbols, counts = _bytewise(symbols, counts, known)
     sizes = counts[which]

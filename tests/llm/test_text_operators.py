@@ -220,6 +220,16 @@ def test_pieces_decode_to_the_text(docs, rows, rate):
     assert {i: v[0] for i, v in again.items()} == {i: v[0] for i, v in got.items()}
 
 
+def test_every_occurrence_of_a_word_draws_its_own_cut():
+    known = sentence_pieces.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    word, n = b"international", 4000
+    data, starts = np.frombuffer(word * n, np.uint8), np.arange(n + 1) * len(word)
+    ids = np.stack([np.arange(n)] * 3, 1)
+    plain = next(sentence_pieces.encode_texts(data, starts, ids, 0.0, 1, known)).tolist()
+    cuts = Counter(tuple(x.tolist()) for x in sentence_pieces.encode_texts(data, starts, ids, 0.1, 1, known))
+    assert len(cuts) > 50 and 0.1 < cuts[tuple(plain)] / n < 0.9
+
+
 def test_nearest_neighbours_match_brute_force(spark):
     random_ = np.random.default_rng(2)
     vectors = random_.normal(size=(700, 12)).astype(np.float32)
