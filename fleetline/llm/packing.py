@@ -10,7 +10,6 @@ fit first.  Spark tokenises, ranks the pieces of each length and places them.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,75 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetline.llm import marks
+from fleetline.llm import token_ids
 from fleetline.llm.text import checkpointed, document_id
 
 CAPACITY = 2048
-#: Words whose ids a worker remembers: the first it meets, which hold the frequent ones.
-CACHE = 400_000
-_tokenizers: dict[str, tuple] = {}
-
-
-def _tokenizer(path: str) -> tuple:
-    """The tokenizer, one of its special tokens as a separator, that token's id, and the words known so far."""
-    if path not in _tokenizers:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        number, mark = max((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special)
-        _tokenizers[path] = tokenizer, mark, number, {}
-    return _tokenizers[path]
-
-
-def _token_ids(path: str, words: list[bytes]) -> list[bytes]:
-    """Ids of each word, as 32-bit numbers.  New words are tokenised many at a time, parted by a special token."""
-    tokenizer, mark, number, known = _tokenizer(path)
-    new = [w for w in words if w not in known]
-    odd = mark[0].encode()
-    plain = [w for w in new if odd not in w]
-    found = {w: np.array(tokenizer.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-             for w in new if odd in w}
-    for at in range(0, len(plain), 1_000):
-        part = plain[at : at + 1_000]
-        text = b"".join(w + mark.encode() for w in part).decode()
-        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(ids == number) * 4
-        raw = ids.tobytes()
-        found.update(zip(part, (raw[lo:hi] for lo, hi in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist()))))
-    out = [known.get(w) or found.get(w, b"") for w in words]
-    if len(known) < CACHE:
-        known.update(found)
-    return out
-
-
-def tokenised(data: np.ndarray, starts: np.ndarray, path: str) -> Iterator[np.ndarray]:
-    """Token ids of each text.  The tokenizer drops white space, so that words can be tokenised apart."""
-    begin, end, first = marks.word_places(data, starts)
-    kept = data[~marks.SPACES[data]]
-    offsets = np.concatenate([[0], np.cumsum(end - begin)]).astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
-    coded = words.dictionary_encode()
-    ids = _token_ids(path, coded.dictionary.to_pylist())
-    flat = np.frombuffer(b"".join(ids), "<u4")
-    lengths = np.array([len(x) // 4 for x in ids], np.int64)
-    where = np.cumsum(lengths) - lengths
-    codes = coded.indices.to_numpy()
-    n = lengths[codes]
-    total = np.concatenate([[0], np.cumsum(n)])
-    out = flat[np.repeat(where[codes] - total[:-1], n) + np.arange(total[-1])] if len(codes) else flat[:0]
-    for lo, hi in zip(total[first[:-1]], total[first[1:]]):
-        yield out[lo:hi]
 
 
 def _pieces(path: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, data, starts in marks.pieces(batches):
-            rows = []
-            for own, ids in zip(keys[:, 0].tolist(), tokenised(data, starts, path)):
-                raw, n = ids.tobytes() + np.uint32(end_id).tobytes(), len(ids) + 1
+        end = np.uint32(end_id).tobytes()
+        for keys, ids, at in token_ids.encoded_texts(batches, path):
+            rows, at = [], at.tolist()
+            for own, lo, hi in zip(keys[:, 0].tolist(), at, at[1:]):
+                raw, n = ids[lo:hi].astype("<u4").tobytes() + end, hi - lo + 1
                 rows += [(own, i, i * capacity, min(capacity, n - i * capacity),
                           zlib.crc32(raw[4 * i * capacity : 4 * (i + 1) * capacity])) for i in range(-(-n // capacity))]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetline.llm import (
     line_dedup, main_text, near_dedup, neighbours, packing, passage_dedup, quality, secret_scan, sentence_pieces,
-    substring_dedup,
+    substring_dedup, token_files, vector_codes, whitening,
 )
+from fleetline.llm.text import new_folder
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -74,3 +75,20 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier document holds."""
     return line_dedup.line_dedup_digest(_read(spark, folder, "documents"))
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum in token files that hold all documents in order."""
+    files = new_folder(spark, "token-files")
+    token_files.write_token_files(_read(spark, folder, "documents"), files, _vocabulary("word_bpe_49k.json"), end_id=1)
+    return token_files.token_digest(spark, files)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every vector."""
+    return whitening.whiten(_read(spark, folder, "embeddings"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as eight codebook entries, with its error and its label's."""
+    return vector_codes.code_digest(_read(spark, folder, "embeddings"))
