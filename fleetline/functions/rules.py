@@ -7,11 +7,12 @@ The first rule that applies wins.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetline.functions.localtime import ntz_literal
+from fleetline.functions.localtime import VENTURE_OFFSET_MINUTES, ntz_literal
 
 # Statuses a package can end the week in to be reported (compared lower-cased).
 REPORTED_STATUSES = [
@@ -51,16 +52,42 @@ NAMED_CITIES = ["Colombo", "Kathmandu", "Lalitpur", "Landikotal"]
 # Seller name fragments of the group's own grocery sellers.
 OWN_SELLER_PATTERNS = ["Sourceco", "SourceCo", "DFresh", "Laughs Supermarket", "Colombo WH SourceCo"]
 
+# Carrier name fragments: the own fleet's, those it has outside Sri Lanka only, its
+# warehouses' own riders, and partners.
+FLEET_PATTERN = "DEX"
+FOREIGN_FLEET_PATTERNS = ["MM-ShopEX"]
+WAREHOUSE_FLEET_PATTERNS = ["Forree", "For-WH"]
+PARTNER_PATTERNS = ["LMP"]
+
+
+@dataclass(frozen=True)
+class ReportRules:
+    """All that can be changed about the report's rules; the defaults are those in force."""
+
+    offset_minutes: dict[str, int] = field(default_factory=lambda: dict(VENTURE_OFFSET_MINUTES))
+    late_closing_from: dt.datetime = LATE_CLOSING_FROM
+    return_cutover: dt.datetime = RETURN_RULE_CUTOVER
+    partner_nodes: tuple[str, ...] = tuple(LK_PARTNER_NODES)
+    named_cities: tuple[str, ...] = tuple(NAMED_CITIES)
+    own_seller_patterns: tuple[str, ...] = tuple(OWN_SELLER_PATTERNS)
+    fleet_pattern: str = FLEET_PATTERN
+    foreign_fleet_patterns: tuple[str, ...] = tuple(FOREIGN_FLEET_PATTERNS)
+    warehouse_fleet_patterns: tuple[str, ...] = tuple(WAREHOUSE_FLEET_PATTERNS)
+    partner_patterns: tuple[str, ...] = tuple(PARTNER_PATTERNS)
+
+
+IN_FORCE = ReportRules()
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _contains_any(text: Column, patterns: list[str]) -> Column:
-    cond = None
+def _contains_any(text: Column, patterns) -> Column:
+    cond = F.lit(False)
     for p in patterns:
         c = F.coalesce(text.contains(F.lit(p)), F.lit(False))
-        cond = c if cond is None else cond | c
+        cond = cond | c
     return cond
 
 
@@ -70,41 +97,35 @@ def payment_class(payment_type: Column | str) -> Column:
 
 
 def carrier_class(
-    venture: Column | str, carrier: Column | str, node: Column | str,
-    partner_nodes: list[str] | None = None,
+    venture: Column | str, carrier: Column | str, node: Column | str, rule_set: ReportRules = IN_FORCE,
 ) -> Column:
     """Last-mile carrier class: own fleet 'DEX', partner 'LMP' or third party '3PL'."""
     v, name, n = _col(venture), _col(carrier), _col(node)
-    nodes = LK_PARTNER_NODES if partner_nodes is None else partner_nodes
     is_lk = F.coalesce(v == F.lit("LK"), F.lit(False))
     not_lk = F.coalesce(v != F.lit("LK"), F.lit(False))
-    dex = _contains_any(name, ["DEX"])
-    node_listed = F.coalesce(n.isin(nodes), F.lit(False))
-    node_unlisted = F.coalesce(~n.isin(nodes), F.lit(False))
+    fleet = _contains_any(name, [rule_set.fleet_pattern])
+    listed = F.coalesce(n.isin(*rule_set.partner_nodes), F.lit(False)) if rule_set.partner_nodes else F.lit(False)
     return (
-        F.when(not_lk & _contains_any(name, ["DEX", "MM-ShopEX"]), F.lit("DEX"))
-        .when(is_lk & dex & node_unlisted, F.lit("DEX"))
-        .when(_contains_any(name, ["Forree", "For-WH"]), F.lit("DEX"))
-        .when(_contains_any(name, ["LMP"]), F.lit("LMP"))
-        .when(is_lk & dex & node_listed, F.lit("LMP"))
+        F.when(not_lk & (fleet | _contains_any(name, rule_set.foreign_fleet_patterns)), F.lit("DEX"))
+        .when(is_lk & fleet & n.isNotNull() & ~listed, F.lit("DEX"))
+        .when(_contains_any(name, rule_set.warehouse_fleet_patterns), F.lit("DEX"))
+        .when(_contains_any(name, rule_set.partner_patterns), F.lit("LMP"))
+        .when(is_lk & fleet & listed, F.lit("LMP"))
         .otherwise(F.lit("3PL"))
     )
 
 
-def destination_city(address: Column | str) -> Column:
+def destination_city(address: Column | str, rule_set: ReportRules = IN_FORCE) -> Column:
     """First named city in the address, else the text before the first '-', untrimmed."""
     a = _col(address)
-    expr = None
-    for city in NAMED_CITIES:
-        cond = F.coalesce(a.contains(F.lit(city)), F.lit(False))
-        expr = F.when(cond, F.lit(city)) if expr is None else expr.when(cond, F.lit(city))
-    return expr.otherwise(F.substring_index(a, "-", 1))
+    named = [F.when(a.contains(F.lit(city)), F.lit(city)) for city in rule_set.named_cities]
+    return F.coalesce(*named, F.substring_index(a, "-", 1))
 
 
-def seller_class(seller_name: Column | str) -> Column:
+def seller_class(seller_name: Column | str, rule_set: ReportRules = IN_FORCE) -> Column:
     """'DFresh/Sourceco' for the group's own sellers, otherwise (NULL too) 'Normal'."""
     return (
-        F.when(_contains_any(_col(seller_name), OWN_SELLER_PATTERNS), F.lit("DFresh/Sourceco"))
+        F.when(_contains_any(_col(seller_name), rule_set.own_seller_patterns), F.lit("DFresh/Sourceco"))
         .otherwise(F.lit("Normal"))
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetline.functions import rules
 from fleetline.functions.localtime import ntz_literal, to_local_time
+from fleetline.functions.rules import IN_FORCE, ReportRules
 
 # Local-time names of the snapshot's milestone columns.
 MILESTONES = {
@@ -36,11 +37,14 @@ def distinct_packages(snapshot: DataFrame) -> DataFrame:
     return snapshot.repartition("package_id").dropDuplicates(["package_id"])
 
 
-def local_milestones(packages: DataFrame) -> DataFrame:
+def local_milestones(packages: DataFrame, rule_set: ReportRules = IN_FORCE) -> DataFrame:
     """Add every milestone in the package's local time."""
-    return packages.withColumns(
-        {name: to_local_time(F.col(src), F.col("venture")) for name, src in MILESTONES.items()}
-    )
+    return packages.withColumns(milestone_columns(rule_set))
+
+
+def milestone_columns(rule_set: ReportRules = IN_FORCE) -> dict[str, F.Column]:
+    """Every milestone in the package's local time, by name."""
+    return {name: to_local_time(F.col(src), F.col("venture"), rule_set.offset_minutes) for name, src in MILESTONES.items()}
 
 
 def package_local_milestones(packages: DataFrame) -> DataFrame:
@@ -56,12 +60,12 @@ def package_carrier_class(packages: DataFrame) -> DataFrame:
     )
 
 
-def report_attributes(packages: DataFrame) -> DataFrame:
+def report_attributes(packages: DataFrame, rule_set: ReportRules = IN_FORCE) -> DataFrame:
     """Add payment class, destination city, seller type, shipping category, flag."""
     return packages.withColumns({
         "payment_class": rules.payment_class("payment_type"),
-        "destination_city": rules.destination_city("lvl3_destination_address_name"),
-        "seller_type": rules.seller_class("seller_name"),
+        "destination_city": rules.destination_city("lvl3_destination_address_name", rule_set),
+        "seller_type": rules.seller_class("seller_name", rule_set),
         "shipping_category": rules.shipping_category("origin_type", "shipping_type"),
         "courier_name_clean": rules.clean_courier_name("courier_name"),
         "delivered_packages": rules.delivered_flag("lvl1_current_status"),
@@ -104,40 +108,34 @@ def attach_item_rollup(packages: DataFrame, rollup: DataFrame) -> DataFrame:
     return packages.join(r, "package_id", "left")
 
 
-def _min_local(cond: F.Column, local: F.Column) -> F.Column:
-    return F.min(F.when(cond, local))
+CLOSING_EVENTS = [rules.CLOSING_ACTION, rules.CANCELLING_ACTION, *rules.LATE_CLOSING_ACTIONS]
+LEGACY_CLOSING_EVENTS = [rules.CLOSING_ACTION, rules.CANCELLING_ACTION]
 
 
-def first_closure(history: DataFrame) -> DataFrame:
-    """Per unit_code: earliest local closing and cancelling time in the current log.
+def closure_columns(action: str, created: str, rule_set: ReportRules = IN_FORCE) -> tuple[F.Column, F.Column]:
+    """Aggregates over log rows: the earliest local closing and the earliest local cancelling time.
 
-    Scrapped, damaged and lost count as closing only from local 2021-04-01.
+    Scrapped, damaged and lost count as closing only from ``late_closing_from``.
     """
-    action = F.col("action")
-    events = closure_events(
-        history, "action", [rules.CLOSING_ACTION, rules.CANCELLING_ACTION, *rules.LATE_CLOSING_ACTIONS]
-    ).select("unit_code", "action", to_local_time("create_at", "venture").alias("local"))
-    local = F.col("local")
-    closing = (action == F.lit(rules.CLOSING_ACTION)) | (
-        action.isin(rules.LATE_CLOSING_ACTIONS) & (local >= ntz_literal(rules.LATE_CLOSING_FROM))
-    )
-    return events.groupBy("unit_code").agg(
-        _min_local(closing, local).alias("closed_updated"),
-        _min_local(action == F.lit(rules.CANCELLING_ACTION), local).alias("cancelled_updated"),
-    )
+    what = F.col(action)
+    local = to_local_time(created, "venture", rule_set.offset_minutes)
+    closing = (what == F.lit(rules.CLOSING_ACTION)) | (
+        what.isin(rules.LATE_CLOSING_ACTIONS) & (local >= ntz_literal(rule_set.late_closing_from)))
+    return F.min(F.when(closing, local)), F.min(F.when(what == F.lit(rules.CANCELLING_ACTION), local))
 
 
-def first_closure_legacy(history: DataFrame) -> DataFrame:
-    """Per package_id: earliest local closing and cancelling time in the legacy log."""
-    status = F.col("status")
-    events = closure_events(history, "status", [rules.CLOSING_ACTION, rules.CANCELLING_ACTION]).select(
-        "package_id", "status", to_local_time("created_at", "venture").alias("local")
-    )
-    local = F.col("local")
-    return events.groupBy("package_id").agg(
-        _min_local(status == F.lit(rules.CLOSING_ACTION), local).alias("closed_updated"),
-        _min_local(status == F.lit(rules.CANCELLING_ACTION), local).alias("cancelled_updated"),
-    )
+def first_closure(history: DataFrame, rule_set: ReportRules = IN_FORCE) -> DataFrame:
+    """Per unit_code: earliest local closing and cancelling time in the current log."""
+    closed, cancelled = closure_columns("action", "create_at", rule_set)
+    return closure_events(history, "action", CLOSING_EVENTS).groupBy("unit_code").agg(
+        closed.alias("closed_updated"), cancelled.alias("cancelled_updated"))
+
+
+def first_closure_legacy(history: DataFrame, rule_set: ReportRules = IN_FORCE) -> DataFrame:
+    """Per package_id: earliest local closing and cancelling times in the legacy log."""
+    closed, cancelled = closure_columns("status", "created_at", rule_set)
+    return closure_events(history, "status", LEGACY_CLOSING_EVENTS).groupBy("package_id").agg(
+        closed.alias("closed_updated"), cancelled.alias("cancelled_updated"))
 
 
 def closure_times(packages: DataFrame, current: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -162,11 +160,11 @@ def closure_times(packages: DataFrame, current: DataFrame, legacy: DataFrame) ->
     )
 
 
-def terminal_time(packages: DataFrame) -> DataFrame:
+def terminal_time(packages: DataFrame, rule_set: ReportRules = IN_FORCE) -> DataFrame:
     """Add ``rule_no`` and ``terminal_status`` from local milestones and closure times."""
     rule, time = rules.terminal_rule(
         "lvl1_current_status", "delivered_date", "delivery_failed_updated", "back_to_shipper",
-        "returned_to_shipper", "closing_time", "cancelling_time",
+        "returned_to_shipper", "closing_time", "cancelling_time", rule_set.return_cutover,
     )
     return packages.withColumns({"rule_no": rule, "terminal_status": time})
 

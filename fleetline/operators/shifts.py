@@ -106,10 +106,12 @@ def template_shifts(templates: DataFrame, template_id: str) -> list[Shift]:
     return [Shift(r.shift_no, r.start_hour, r.end_hour) for r in rows]
 
 
-def valid_template_ids(templates: DataFrame) -> list[str]:
-    """Ids of all templates without a problem, sorted."""
-    rows = shift_table(templates).where(F.col("template_ok")).select("template_id").distinct().collect()
-    return sorted(r.template_id for r in rows)
+def valid_templates(templates: DataFrame) -> dict[str, list[Shift]]:
+    """The shifts of every template without a problem, in shift order, by template id."""
+    found: dict[str, list[Shift]] = {}
+    for r in valid_shifts(templates).orderBy("template_id", "shift_no").collect():
+        found.setdefault(r.template_id, []).append(Shift(r.shift_no, r.start_hour, r.end_hour))
+    return found
 
 
 def shifts_frame(spark, shifts: list[Shift]) -> DataFrame:

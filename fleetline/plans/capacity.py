@@ -11,6 +11,8 @@ Functions named after a published output take ``(spark, root)``, where
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from fleetline.operators import demand as dm
 from fleetline.operators import optimize as opt
 from fleetline.operators import shifts as sh
 from fleetline.operators.shifts import Shift, overlap_hours
-from fleetline.sources.tables import Tables
+from fleetline.plans.stored_plan import replace_dates, store_plan, stored_plan
+from fleetline.sources.published import next_run
+from fleetline.sources.tables import Tables, read_forecast, read_productivity, read_shift_templates
 
 DEFAULT_TEMPLATE = "three_overlap"
 LARGE_TEMPLATE = "peak_four"
@@ -141,12 +145,6 @@ def short_hours(shifts: list[Shift], prefix: str = "x_") -> F.Column:
 # ---------------------------------------------------------------- jobs
 
 
-def write_plan_summary(summary: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write the long summary partitioned by date, replacing the previous one."""
-    (summary.repartitionByRange("date", "warehouse").sortWithinPartitions("date", "warehouse", "shift_no")
-     .write.mode("overwrite").partitionBy("date").format(fmt).save(path))
-
-
 def sort_by_hour(details: DataFrame, keys: list[str]) -> DataFrame:
     """Each output's rows together in one task, ordered by store-day and ascending hour."""
     return details.repartition(*keys).sortWithinPartitions("date", "warehouse", "hour")
@@ -178,24 +176,33 @@ def run_capacity_plan(
 
     ``solved`` (always Parquet) holds the plan's store-day rows; the other two
     are read from it, so the search runs once.  ``warehouses`` and ``dates``
-    limit the run to those stores and days.  Each run replaces what the path
-    held, so give a partial run a path of its own.
+    limit the run to those stores and days.  Every output gets a folder for each
+    run, whose paths are returned, and the summary is published last: a run that
+    stops midway leaves the old one.  A run replaces the whole summary, so give a
+    partial run a path of its own, or use :func:`fleetline.plans.stored_plan.replan`.
 
     Fails on an invalid template, on positive orders with zero productivity and
     when a store-day has no feasible plan.
     """
-    from fleetline.sources.tables import read_forecast, read_productivity, read_shift_templates
-
     forecast = read_forecast(spark, forecast_path, input_fmt)
     productivity = read_productivity(spark, productivity_path, input_fmt)
     shifts = sh.template_shifts(read_shift_templates(spark, templates_path, input_fmt), template)
+    return write_capacity_plan(forecast, productivity, shifts, output_path, buffer, fmt, warehouses, dates)
+
+
+def write_capacity_plan(
+    forecast: DataFrame, productivity: DataFrame, shifts: list[Shift], output_path: str, buffer: float = 1.0,
+    fmt: str = "parquet", warehouses: list[str] | None = None, dates: list | None = None,
+) -> dict[str, str]:
+    """Plan the given inputs and write the outputs of :func:`run_capacity_plan`."""
     demand = dm.select_demand(planning_demand(forecast, productivity, buffer), warehouses, dates)
-    out = {name: f"{output_path.rstrip('/')}/{name}" for name in ("solved", "summary", "details")}
-    opt.solve_shift_total(opt.day_needs(demand, with_orders=True), shifts).write.mode("overwrite").parquet(out["solved"])
-    solved = spark.read.parquet(out["solved"])
-    write_plan_summary(opt.plan_rows(solved, shifts), out["summary"], fmt)
-    write_plan_details(plan_details(solved, shifts), out["details"], fmt)
-    return out
+    spark, root = forecast.sparkSession, output_path.rstrip("/")
+    solved_path, details_path = (next_run(spark, f"{root}/{name}") for name in ("solved", "details"))
+    opt.solve_shift_total(opt.day_needs(demand, with_orders=True), shifts).write.parquet(solved_path)
+    solved = spark.read.parquet(solved_path)
+    write_plan_details(plan_details(solved, shifts), details_path, fmt)
+    summary_path = store_plan(opt.plan_rows(solved, shifts), f"{root}/summary", fmt)
+    return {"solved": solved_path, "summary": summary_path, "details": details_path}
 
 
 def resume_capacity_plan(
@@ -245,6 +252,31 @@ def resume_capacity_plan(
     return spark.read.parquet(summary_path).select("warehouse", "date", "shift_no", "shift_label", "riders")
 
 
+def _chosen(rows: DataFrame, warehouses: DataFrame | None, dates: list[dt.date] | None) -> DataFrame:
+    rows = rows if dates is None else rows.where(F.col("date").isin(dates))
+    return rows if warehouses is None else rows.join(warehouses, "warehouse", "left_semi")
+
+
+def replan(
+    spark: SparkSession, forecast: DataFrame, productivity: DataFrame, shifts: list[Shift], location: str,
+    warehouses: DataFrame | None = None, dates: list[dt.date] | None = None, buffer: float = 1.0,
+) -> DataFrame:
+    """Plan the chosen stores and days anew and put them into the stored summary at ``location``.
+
+    ``warehouses`` is a table with a column ``warehouse``; None means all stores, and
+    None for ``dates`` all days.  Store-days not chosen keep their rows, and days not
+    chosen keep their files.  Returns the whole summary after the run.
+    """
+    warehouses = None if warehouses is None else warehouses.select("warehouse").distinct()
+    demand = _chosen(planning_demand(forecast, productivity, buffer), warehouses, dates)
+    new = opt.plan_rows(opt.solve_shift_total(opt.day_needs(demand), shifts), shifts)
+    old = _chosen(stored_plan(spark, location), None, dates)
+    key = ["warehouse", "date"]
+    kept = old.join(_chosen(old, warehouses, None).select(*key).distinct(), key, "left_anti")
+    replace_dates(kept.unionByName(new), old, location)
+    return stored_plan(spark, location)
+
+
 # ---------------------------------------------------------------- published outputs
 
 
@@ -426,8 +458,7 @@ def shift_template_comparison(spark: SparkSession, root: str) -> DataFrame:
     templates = t.shift_templates()
     solved = opt.day_needs(planning_demand(t.forecast(), t.productivity()))
     rows = []
-    for n, template_id in enumerate(sh.valid_template_ids(templates)):
-        shifts = sh.template_shifts(templates, template_id)
+    for n, (template_id, shifts) in enumerate(sh.valid_templates(templates).items()):
         prefix = f"t{n}_"
         solved = opt.solve_shift_total(solved, shifts, prefix=prefix)
         x = {s.shift_no: F.col(f"{prefix}x_{s.shift_no}") for s in shifts}

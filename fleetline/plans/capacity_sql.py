@@ -318,3 +318,31 @@ SELECT b.warehouse, b.date, CAST(b.x0 + b.x1 + b.x2 AS BIGINT) AS shift_total_ri
        CAST(c.cover_riders AS BIGINT) AS hourly_cover_riders, CAST({_short_hours()} AS INTEGER) AS short_hours
 FROM best b JOIN hr ON hr.warehouse = b.warehouse AND hr.date = b.date
 JOIN cover c ON c.warehouse = b.warehouse AND c.date = b.date"""
+
+
+# Forecast rows that can be planned: with orders, and with productivity that isn't 0 where orders are due.
+PLANNABLE = """forecasted_orders IS NOT NULL AND NOT isnan(forecasted_orders)
+  AND EXISTS (SELECT 1 FROM rider_productivity p WHERE p.warehouse = hourly_forecast.warehouse
+              AND p.potenial_utilization IS NOT NULL AND NOT isnan(p.potenial_utilization)
+              AND NOT (p.potenial_utilization = 0 AND forecasted_orders > 0))"""
+
+_GUARDED = required().replace("FROM hourly_forecast)", f"FROM hourly_forecast WHERE {PLANNABLE})")
+
+QUERIES["guarded_planning_run"] = _with(_GUARDED, needs(), search(), plan_long()) + f""",
+day AS (SELECT warehouse, date, CAST(sum(riders) AS BIGINT) AS riders FROM plan GROUP BY ALL),
+checked AS (
+  SELECT DISTINCT warehouse, date, hour, CASE WHEN isnan(forecasted_orders) THEN NULL ELSE forecasted_orders END AS orders,
+         {PLANNABLE} AS kept
+  FROM hourly_forecast)
+SELECT warehouse, date, count(*) FILTER (kept) AS kept_rows, coalesce(sum(orders) FILTER (kept), 0) AS kept_orders,
+       count(*) FILTER (NOT kept) AS set_apart_rows, coalesce(sum(orders) FILTER (NOT kept), 0) AS set_apart_orders,
+       any_value(riders) AS riders
+FROM checked LEFT JOIN day USING (warehouse, date) GROUP BY warehouse, date"""
+
+_REPLANNED = "date BETWEEN DATE '2022-01-03' AND DATE '2022-01-09' AND warehouse IN (" \
+             "SELECT warehouse FROM rider_productivity WHERE lower(trim(city, ' ')) = 'karachi')"
+
+QUERIES["capacity_replan"] = f"""
+SELECT * FROM ({_with(required(), needs(), search(), plan_long())} SELECT * FROM plan) WHERE ({_REPLANNED}) IS NOT TRUE
+UNION ALL
+SELECT * FROM ({_with(required(0.8), needs(), search(), plan_long())} SELECT * FROM plan) WHERE {_REPLANNED}"""

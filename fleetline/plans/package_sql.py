@@ -4,6 +4,8 @@ Run on 2022-01-05: packages from ds 20220102, logs from ds 20220103 hour 03,
 report window 2021-12-27 00:00 to 2022-01-03 00:00, both inclusive.
 """
 
+import datetime as dt
+
 
 def local(ts: str, venture: str = "venture") -> str:
     """Stored office time to local time: whole seconds, minus the country's minutes."""
@@ -341,3 +343,54 @@ SELECT package_id, venture, lvl1_current_status, lvl1_delivered_updated_ts, ds F
 
 QUERIES["terminal_report_history_upsert"] = _with(REPORT) + """
 SELECT DATE '2021-12-27' AS week_start, package_id, lmsp, terminal_status, delivered_packages, venture FROM report"""
+
+
+def _subquery(*ctes: str, columns: str = "*") -> str:
+    return f"({_with(*ctes)} SELECT {columns} FROM report)"
+
+
+def _week_report(monday: dt.date, known: dt.date | None = None) -> str:
+    """The report of the week from ``monday``, as the partitions of the week from ``known`` show it."""
+    known = known or monday
+    end, sunday, log = monday + dt.timedelta(days=7), known + dt.timedelta(days=6), known + dt.timedelta(days=7)
+    report = REPORT
+    for old, new in {
+        "FROM package_snapshot": "FROM package_snapshot_weekly", "FROM status_log": "FROM status_log_weekly",
+        "FROM legacy_status_log": "FROM legacy_status_log_weekly", "'20220102'": f"'{sunday:%Y%m%d}'",
+        "'20220103'": f"'{log:%Y%m%d}'",
+        "BETWEEN TIMESTAMP '2021-12-27 00:00:00' AND TIMESTAMP '2022-01-03 00:00:00'":
+            f"BETWEEN TIMESTAMP '{monday} 00:00:00' AND TIMESTAMP '{end} 00:00:00'",
+    }.items():
+        assert old in report
+        report = report.replace(old, new)
+    return _subquery(report, columns=f"DATE '{monday}' AS week_start, *")
+
+
+_MONDAYS = [dt.date(2021, 11, 22) + dt.timedelta(weeks=n) for n in range(6)]
+
+QUERIES["terminal_report_restatement"] = f"""
+WITH p AS ({' UNION ALL '.join('SELECT * FROM ' + _week_report(w) for w in _MONDAYS)}),
+r AS ({' UNION ALL '.join('SELECT * FROM ' + _week_report(w, _MONDAYS[-1]) for w in _MONDAYS)})
+SELECT week_start, package_id,
+       CASE WHEN p.tracking_number IS NULL THEN 'missed' WHEN r.tracking_number IS NULL THEN 'withdrawn' ELSE 'changed' END AS change,
+       p.terminal_status AS published_time, r.terminal_status AS restated_time,
+       p.delivered_packages AS published_delivered, r.delivered_packages AS restated_delivered
+FROM p FULL JOIN r USING (week_start, package_id)
+WHERE p.terminal_status IS DISTINCT FROM r.terminal_status OR p.delivered_packages IS DISTINCT FROM r.delivered_packages"""
+
+QUERIES["carrier_lead_time_by_week"] = f"""
+SELECT week_start, lmsp, count(*) AS packages, avg(hours) AS mean_hours, median(hours) AS median_hours
+FROM (SELECT week_start, lmsp, epoch(terminal_status - order_created_at) / 3600.0 AS hours
+      FROM ({' UNION ALL '.join('SELECT * FROM ' + _week_report(w) for w in _MONDAYS)}) WHERE order_created_at IS NOT NULL)
+GROUP BY week_start, lmsp"""
+
+# Without partner nodes, and with returns settled by the later rule from 2021-12-27 on.
+_PROPOSED = (REPORT.replace(f"lm_node_name NOT IN ({LK_NODES})", "lm_node_name IS NOT NULL")
+             .replace(f"lm_node_name IN ({LK_NODES})", "FALSE")
+             .replace("< TIMESTAMP '2022-01-01 00:00:00'", "< TIMESTAMP '2021-12-27 00:00:00'"))
+
+QUERIES["report_rule_change_impact"] = f"""
+SELECT package_id, CASE WHEN b.lmsp IS NULL THEN 'added' WHEN a.lmsp IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.lmsp AS lmsp_before, a.lmsp AS lmsp_after, b.terminal_status AS terminal_before, a.terminal_status AS terminal_after
+FROM {_subquery(REPORT)} b FULL JOIN {_subquery(_PROPOSED)} a USING (package_id)
+WHERE b.lmsp IS DISTINCT FROM a.lmsp OR b.terminal_status IS DISTINCT FROM a.terminal_status"""

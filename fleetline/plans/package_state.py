@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetline.functions.localtime import week_anchors
+from fleetline.sources.published import folders, numbered
 from fleetline.sources.tables import PACKAGE_SCHEMA
 
 STATE_COLUMNS = [f.name for f in PACKAGE_SCHEMA.fields]
@@ -33,23 +34,12 @@ def latest_per_package(rows: DataFrame, key: str = "package_id", order: str = "d
     return best.select(key, *[F.col("_row")[c].alias(c) for c in others]).select(*rows.columns)
 
 
-def _folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths that match a glob pattern, in whichever store they lie."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [f.getPath().toString() for f in found or []]
-
-
-def _numbered(paths: list[str], name: str) -> dict[int, str]:
-    return {int(m.group(1)): p for p in paths for m in [re.search(rf"/{name}=(\d+)(/|$)", p)] if m}
-
-
 def current_state(spark: SparkSession, target: str) -> DataFrame | None:
     """The latest finished version of the current-state table, or None before the first apply.
 
     A version counts once its job has committed; what a stopped job left behind does not.
     """
-    finished = _numbered(_folders(spark, f"{target.rstrip('/')}/version=*/_SUCCESS"), "version")
+    finished = numbered(folders(spark, f"{target.rstrip('/')}/version=*/_SUCCESS"), "version")
     return spark.read.parquet(finished[max(finished)].rsplit("/", 1)[0]) if finished else None
 
 
@@ -58,7 +48,7 @@ def apply_snapshot_rows(spark: SparkSession, target: str, rows: DataFrame) -> Da
     incoming = rows.select(*STATE_COLUMNS)
     current = current_state(spark, target)
     merged = latest_per_package(incoming if current is None else current.select(*STATE_COLUMNS).unionByName(incoming))
-    begun = _numbered(_folders(spark, f"{target.rstrip('/')}/version=*"), "version")
+    begun = numbered(folders(spark, f"{target.rstrip('/')}/version=*"), "version")
     merged.write.parquet(f"{target.rstrip('/')}/version={max(begun, default=-1) + 1}")
     return current_state(spark, target)
 
@@ -76,11 +66,11 @@ def apply_snapshot_partition(spark: SparkSession, target: str, packages: DataFra
 def report_history(spark: SparkSession, history_path: str) -> DataFrame:
     """Every week's rows as its newest finished run left them."""
     newest: dict[str, tuple[int, str]] = {}
-    for path in _folders(spark, f"{history_path.rstrip('/')}/week_start=*/run=*/_SUCCESS"):
+    for path in folders(spark, f"{history_path.rstrip('/')}/week_start=*/run=*/_SUCCESS"):
         week, run = re.search(r"/week_start=([^/]+)/run=(\d+)/", path).groups()
         newest[week] = max(newest.get(week, (-1, "")), (int(run), path.rsplit("/", 1)[0]))
     # Weeks written before each run had a folder of its own hold their files directly.
-    plain = [path for path in _folders(spark, f"{history_path.rstrip('/')}/week_start=*/*.parquet")
+    plain = [path for path in folders(spark, f"{history_path.rstrip('/')}/week_start=*/*.parquet")
              if re.search(r"/week_start=([^/]+)/", path).group(1) not in newest]
     weeks = [
         spark.read.option("basePath", history_path).parquet(*paths).select(
@@ -99,7 +89,7 @@ def replace_report_week(spark: SparkSession, history_path: str, report: DataFram
     leaves the week empty.
     """
     week = f"{history_path.rstrip('/')}/week_start={week_anchors(as_of).last_monday}"
-    begun = _numbered(_folders(spark, f"{week}/run=*"), "run")
+    begun = numbered(folders(spark, f"{week}/run=*"), "run")
     report.select("package_id", "lmsp", "terminal_status", "delivered_packages", "venture").write.parquet(
         f"{week}/run={max(begun, default=-1) + 1}")
     return report_history(spark, history_path)

@@ -7,11 +7,11 @@ jobs with them.  The collection is gathered by :func:`oracle_queries`.
 
 from __future__ import annotations
 
-from fleetline.plans import capacity_sql, package_sql
+from fleetline.plans import capacity_sql, package_sql, wages_sql
 
 
 def oracle_queries() -> dict[str, str]:
     out = {}
-    for module in (capacity_sql, package_sql):
+    for module in (capacity_sql, package_sql, wages_sql):
         out.update(module.QUERIES)
     return out

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetline.functions import rules
 from fleetline.functions.localtime import ntz_literal, week_anchors
+from fleetline.functions.rules import IN_FORCE, ReportRules
 from fleetline.operators import packages as pk
 from fleetline.sources.sinks import export_csv, replace_table
 from fleetline.sources.tables import Tables
@@ -68,15 +69,15 @@ def in_previous_week(df: DataFrame, as_of: dt.date | str, column: str = "termina
 
 def report_rows(
     packages: DataFrame, items: DataFrame, history: DataFrame, legacy: DataFrame,
-    as_of: dt.date | str, log_hour: str = LOG_HOUR,
+    as_of: dt.date | str, log_hour: str = LOG_HOUR, rule_set: ReportRules = IN_FORCE,
 ) -> DataFrame:
     """Every report row with all derived columns (rule_no and closure times included)."""
     snap, its, cur, old = report_inputs(packages, items, history, legacy, as_of, log_hour)
-    base = pk.local_milestones(pk.distinct_packages(eligible_packages(snap)))
+    base = pk.local_milestones(pk.distinct_packages(eligible_packages(snap)), rule_set)
     base = pk.attach_item_rollup(base, pk.package_item_rollup(its))
-    settled = pk.terminal_time(pk.closure_times(base, pk.first_closure(cur), pk.first_closure_legacy(old)))
-    settled = pk.report_attributes(settled).withColumn(
-        "lmsp", rules.carrier_class("venture", "lm_3pl_name", "lm_node_name")
+    closed = pk.closure_times(base, pk.first_closure(cur, rule_set), pk.first_closure_legacy(old, rule_set))
+    settled = pk.report_attributes(pk.terminal_time(closed, rule_set), rule_set).withColumn(
+        "lmsp", rules.carrier_class("venture", "lm_3pl_name", "lm_node_name", rule_set)
     )
     return in_previous_week(report_scope(settled), as_of)
 
@@ -100,26 +101,35 @@ def project_report(rows: DataFrame) -> DataFrame:
 
 def weekly_terminal_report_of(
     packages: DataFrame, items: DataFrame, history: DataFrame, legacy: DataFrame,
-    as_of: dt.date | str = DEFAULT_AS_OF,
+    as_of: dt.date | str = DEFAULT_AS_OF, rule_set: ReportRules = IN_FORCE,
 ) -> DataFrame:
     """The weekly terminal report for a run on ``as_of``."""
-    return project_report(report_rows(packages, items, history, legacy, as_of))
+    return project_report(report_rows(packages, items, history, legacy, as_of, rule_set=rule_set))
 
 
 def run_weekly_terminal_report(
-    spark: SparkSession, root: str, as_of: dt.date | str, table_path: str, csv_path: str | None = None
+    spark: SparkSession, root: str, as_of: dt.date | str, table_path: str, csv_path: str | None = None,
+    quarantine_path: str | None = None, rule_set: ReportRules = IN_FORCE,
 ) -> DataFrame:
-    """Build the report for ``as_of`` from the tables in ``root``, replace the report table whole
-    and optionally export it as CSV.  Returns the table as written."""
+    """Build the report for ``as_of`` from the tables in ``root`` and replace the report table whole.
+
+    Optionally exports it as CSV, by package id, and writes the snapshot rows that break
+    one of the report's assumptions to ``quarantine_path``.  Returns the table as written.
+    """
+    from fleetline.plans.package_quality import quarantine_packages
+
     t = Tables(spark, root)
     w = week_anchors(as_of)
+    packages = t.packages(w.snapshot_ds)
+    if quarantine_path is not None:
+        quarantine_packages(packages, quarantine_path)
     report = weekly_terminal_report_of(
-        t.packages(w.snapshot_ds), t.items(w.snapshot_ds),
-        t.status_log(w.log_ds, LOG_HOUR), t.legacy_status_log(w.log_ds, LOG_HOUR), as_of,
+        packages, t.items(w.snapshot_ds),
+        t.status_log(w.log_ds, LOG_HOUR), t.legacy_status_log(w.log_ds, LOG_HOUR), as_of, rule_set,
     )
     written = replace_table(spark, report, table_path)
     if csv_path is not None:
-        export_csv(written, csv_path)
+        export_csv(written, csv_path, ["package_id"])
     return written
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,10 +41,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for written state, from ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for written state, from ``spark.checkpoint.dir``.
+
+    A session on a single machine that has none set gets a new folder.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write state need a shared folder")
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write state need a shared folder")
+        path = tempfile.mkdtemp(prefix="fleetline-shared-")
+        context.setCheckpointDir(path)
     return path
 
 

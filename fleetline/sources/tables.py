@@ -41,6 +41,14 @@ SHIFT_TEMPLATE_SCHEMA = T.StructType(
     ]
 )
 
+WAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("shift_hours", T.IntegerType()),
+        T.StructField("hourly_wage", T.DoubleType()),
+    ]
+)
+
 _PACKAGE_TEXT = [
     "package_id",
     "tracking_number",
@@ -205,6 +213,11 @@ def read_shift_templates(spark: SparkSession, path: str, fmt: str = "parquet") -
     return _read_declared(spark, path, fmt, SHIFT_TEMPLATE_SCHEMA, {})
 
 
+def read_wages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Pay per rider-hour: city, shift_hours (how long the shift lasts), hourly_wage."""
+    return _read_declared(spark, path, fmt, WAGE_SCHEMA, {})
+
+
 def _partition_filter(df: DataFrame, ds: str | None, hh: str | None) -> DataFrame:
     if ds is not None:
         df = df.where(F.col("ds") == F.lit(ds))
@@ -277,6 +290,18 @@ class Tables:
     def shift_templates(self) -> DataFrame:
         return read_shift_templates(self.spark, self.path("shift_templates"))
 
+    def wages(self) -> DataFrame:
+        return read_wages(self.spark, self.path("rider_wages"))
+
+    def weekly_packages(self) -> DataFrame:
+        return read_package_snapshot(self.spark, self.path("package_snapshot_weekly"))
+
+    def weekly_status_log(self) -> DataFrame:
+        return read_status_log(self.spark, self.path("status_log_weekly"))
+
+    def weekly_legacy_status_log(self) -> DataFrame:
+        return read_legacy_status_log(self.spark, self.path("legacy_status_log_weekly"))
+
     def packages(self, ds: str | None = None) -> DataFrame:
         return read_package_snapshot(self.spark, self.path("package_snapshot"), ds)
 

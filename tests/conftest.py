@@ -11,8 +11,9 @@ from fleetline.session import local_session
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 TABLES = [
-    "hourly_forecast", "rider_productivity", "shift_templates", "package_snapshot",
+    "hourly_forecast", "rider_productivity", "shift_templates", "rider_wages", "package_snapshot",
     "package_items", "status_log", "legacy_status_log",
+    "package_snapshot_weekly", "status_log_weekly", "legacy_status_log_weekly",
 ]
 
 

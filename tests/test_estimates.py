@@ -95,10 +95,9 @@ def test_template_comparison_matches_each_plan(spark):
     for r in capacity.required_riders(spark, root).collect():
         need.setdefault((r.warehouse, r.date), [0] * 24)[r.hour] = r.riders
     got = {(r.template_id, r.warehouse, r.date): r for r in capacity.shift_template_comparison(spark, root).collect()}
-    templates = sh.valid_template_ids(t.shift_templates())
+    templates = sh.valid_templates(t.shift_templates())
     assert len(got) == len(templates) * len(need)
-    for template_id in templates:
-        shifts = sh.template_shifts(t.shift_templates(), template_id)
+    for template_id, shifts in templates.items():
         plan = {}
         for r in capacity.capacity_plan_for(spark, root, template_id).collect():
             plan.setdefault((r.warehouse, r.date), {})[r.shift_no] = r.riders
