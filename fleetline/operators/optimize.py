@@ -28,8 +28,13 @@ into the expressions:
   shifts, every free shift's best value is its smallest feasible value, found
   by integer arithmetic.  A fold over the searched shifts' ranges keeps the
   least ``(infeasible, cost, x...)`` struct, which is the optimum with the
-  tie-break.  The search size is checked per store-day first, and a store-day
-  above the limit fails the job by name rather than return an inexact plan.
+  tie-break.
+* The ranges don't grow with the number of riders.  Rounding the best fractional
+  plan up costs less than the sum of all ``w[j]`` more, so every optimum lies among
+  the plans up to that cost, and linear-programming duality bounds each shift's
+  riders there.  The bounds are sums of ``D`` and ``U`` with factors that depend on
+  the template alone.  The search size is still checked per store-day, and one above
+  the limit fails the job by name rather than return an inexact plan.
 * The hourly-cover model is an interval covering problem, solved exactly by a
   sweep over the hours that gives any shortfall to the covering shift that
   ends last (lowest shift number on ties).
@@ -40,13 +45,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetline.operators import duality
 from fleetline.operators.shifts import Shift, components, overlap_hours
 
 HOURS = list(range(24))
 
+# Linked shifts at most for which the searched ranges are bounded by duality.
+MAX_BOUNDED = 6
+
 # Default cap on the candidate assignments one store-day may search.
 DEFAULT_MAX_CANDIDATES = 50_000_000
 
@@ -175,6 +185,40 @@ class _Component:
         self.o = {(a.shift_no, b.shift_no): overlap_hours(a, b) for a in group for b in group}
         self.weight = {j.shift_no: sum(self.o[(i.shift_no, j.shift_no)] for i in group) for j in group}
 
+    def _name(self, what: str, s: Shift) -> str:
+        return f"{self.prefix}{what}_{s.shift_no}"
+
+    def _greatest(self, factors: np.ndarray, extra: str = "") -> str:
+        """SQL for the greatest worth of D, less U, less ``extra``, among some rows of factors."""
+        names = [self._name(what, s) for what in ("need", "peak") for s in self.group] + [extra]
+        signs = np.repeat([1, -1, -1], [len(self.group), len(self.group), 1])
+        sums = [" + ".join(f"{sign * f!r}D * {name}" for f, sign, name in zip(row.tolist(), signs.tolist(), names) if f) or "0D"
+                for row in factors]
+        return f"greatest({', '.join([*sums, sums[0]])})"
+
+    def with_ranges(self, df: DataFrame) -> DataFrame:
+        """Add the least and greatest riders that any optimum can have on each searched shift."""
+        k = len(self.group)
+        if k > MAX_BOUNDED:
+            return df.withColumns({
+                **{self._name("from", s): F.lit(0).cast("long") for s in self.searched},
+                **{self._name("to", s): self.peak(s) for s in self.searched}})
+        shared = np.array([[self.o[(i.shift_no, j.shift_no)] for i in self.group] for j in self.group], float)
+        weight = np.array([self.weight[s.shift_no] for s in self.group], float)
+        signs = np.repeat([1, -1, -1], [k, k, 1])
+        fractional = duality.corners(np.hstack([shared, -np.eye(k)]), weight, signs[:-1])
+        top = self._name("top", self.group[0])
+        df = df.withColumn(top, F.expr(f"ceil({self._greatest(fractional)} + {float(weight.sum())!r}D)"))
+        # Plans that cost ``top`` at most: what they put on one shift, from below and from above.
+        limited = np.hstack([shared, -np.eye(k), -weight[:, None]])
+        ranges = {}
+        for s in self.searched:
+            unit = np.array([float(t is s) for t in self.group])
+            least, most = (self._greatest(duality.corners(limited, side, signs), top) for side in (unit, -unit))
+            ranges[self._name("from", s)] = F.greatest(F.expr(f"ceil({least} - 1e-6D)"), F.lit(0))
+            ranges[self._name("to", s)] = F.least(F.expr(f"floor(1e-6D - {most})"), self.peak(s))
+        return df.withColumns(ranges)
+
     def need(self, s: Shift) -> Column:
         return F.col(f"{self.prefix}need_{s.shift_no}")
 
@@ -218,7 +262,7 @@ class _Component:
         """Candidate assignments this store-day searches (as a double)."""
         size = F.lit(1.0)
         for s in self.searched:
-            size = size * (self.peak(s).cast("double") + F.lit(1.0))
+            size = size * (F.col(self._name("to", s)) - F.col(self._name("from", s)) + F.lit(1.0))
         return size
 
     def fold(self, init: Column, merge: Callable[[Column, Column, Column, dict[int, Column]], Column]) -> Column:
@@ -238,7 +282,7 @@ class _Component:
                 )
             s = self.searched[depth]
             return F.aggregate(
-                F.sequence(F.lit(0).cast("long"), self.peak(s)),
+                F.sequence(F.col(self._name("from", s)), F.col(self._name("to", s))),
                 acc,
                 lambda a, v: level(depth + 1, a, {**values, s.shift_no: v}),
             )
@@ -312,7 +356,7 @@ def solve_shift_total(
             continue
         comp = _Component(group, prefix)
         name = f"{prefix}opt_" + "_".join(str(s.shift_no) for s in group)
-        df = df.withColumn(name, F.when(_limit_guard(comp, max_candidates).isNull(), comp.optimum()))
+        df = comp.with_ranges(df).withColumn(name, F.when(_limit_guard(comp, max_candidates).isNull(), comp.optimum()))
         for s in group:
             # Every rider count carries the feasibility check, so pruning
             # other columns can never skip it.
@@ -342,7 +386,7 @@ def count_optima(needs: DataFrame, shifts: list[Shift], max_candidates: int = DE
             continue
         comp = _Component(group)
         name = "cnt_" + "_".join(str(s.shift_no) for s in group)
-        df = df.withColumn(name, F.when(_limit_guard(comp, max_candidates).isNull(), comp.optimum_count()))
+        df = comp.with_ranges(df).withColumn(name, F.when(_limit_guard(comp, max_candidates).isNull(), comp.optimum_count()))
         total_cost = total_cost + F.col(name)["cost"]
         total_n = total_n * F.col(name)["n"]
     return df.select("warehouse", "date", total_n.alias("optimal_plans"), total_cost.alias("objective"))

@@ -1,7 +1,9 @@
 """Exact shift plans on hand-sized store-days, and against brute force on random ones."""
 
 import itertools
+import random
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -117,3 +119,36 @@ def test_matches_brute_force(spark, spec, needs):
         assert all(sum(y[i] for i, s in enumerate(shifts) if s.start <= h <= s.end) >= r[h]
                    for h in range(24) if any(s.start <= h <= s.end for s in shifts))
         assert cov.total_riders == cover_brute_force(r, shifts) == sum(y)
+
+
+def test_bounded_search_equals_the_full_one(spark, monkeypatch):
+    """Uneven days, so that some plans are held by a shift's peak or by zero."""
+    rng = random.Random(6)
+    shifts = [Shift(0, 7, 11), Shift(1, 10, 14), Shift(2, 13, 18), Shift(3, 17, 23)]
+    days = [[rng.choice([0, 0, rng.randint(0, 4), rng.randint(0, 25)]) for _ in range(24)] for _ in range(60)]
+    frame = needs_frame(spark, days[:28])
+    bounded = opt.solve_shift_total(frame, shifts).orderBy("date").collect(), opt.count_optima(frame, shifts).orderBy("date").collect()
+    monkeypatch.setattr(opt, "MAX_BOUNDED", 0)
+    assert bounded == (opt.solve_shift_total(frame, shifts).orderBy("date").collect(),
+                       opt.count_optima(frame, shifts).orderBy("date").collect())
+
+
+def three_overlap_plan(r):
+    """The best plan of shifts 6-13, 10-17 and 14-21, by trying every number of riders on the middle one."""
+    d, u = ([f(r[s : s + 8]) for s in (6, 10, 14)] for f in (sum, max))
+    middle = np.arange(u[1] + 1)
+    first, last = (np.maximum(-((4 * middle - need) // 8), 0) for need in (d[0], d[2]))
+    both = np.maximum(first + last, -((8 * middle - d[1]) // 4))
+    first = np.maximum(first, both - u[2])
+    plans = zip((12 * both + 16 * middle).tolist(), first.tolist(), middle.tolist(), (both - first).tolist())
+    return min(p for p in plans if p[1] <= u[0] and p[3] <= u[2])
+
+
+def test_very_busy_store_days_are_solved_exactly(spark):
+    rng = random.Random(9)
+    shifts = [Shift(0, 6, 13), Shift(1, 10, 17), Shift(2, 14, 21)]
+    days = [[rng.randint(0, 20_000) for _ in range(24)] for _ in range(20)]
+    days += [[20_000 * (h == peak) for h in range(24)] for peak in (7, 11, 15, 20)]
+    days += [[20_000 if 10 <= h < 18 else rng.randint(0, 9) for h in range(24)]]
+    solved = opt.solve_shift_total(needs_frame(spark, days), shifts).orderBy("date").collect()
+    assert [(r.objective, r.x_0, r.x_1, r.x_2) for r in solved] == [three_overlap_plan(d) for d in days]
