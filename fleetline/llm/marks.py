@@ -113,17 +113,20 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return Rolling(letters(data)).of(begin, end), first
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """32-bit numbers with equal-rank bytes side by side, which compress well."""
-    return np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _planes(numbers: np.ndarray, width: int = 4) -> bytes:
+    """Numbers of ``width`` bytes with equal-rank bytes side by side, which compress well."""
+    return np.ascontiguousarray(numbers, f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _numbers(planes: bytes, width: int = 4) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel()
 
 
 def pack(bucket: np.ndarray, doc: np.ndarray, start: np.ndarray, hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """Marks as one row per bucket.  ``doc`` indexes ``ids`` and ascends; ``hashes`` has a row per mark."""
+    """Marks as one row per bucket.  ``doc`` indexes ``ids`` and ascends; ``hashes`` has a row per mark.
+
+    Starts travel as steps from one to the next, which are small.
+    """
     narrow = bucket.astype(np.uint16) if len(bucket) and bucket.max() < 65536 else bucket
     order = np.argsort(narrow, kind="stable")
     sorted_buckets = bucket[order]
@@ -133,7 +136,8 @@ def pack(bucket: np.ndarray, doc: np.ndarray, start: np.ndarray, hashes: np.ndar
         docs = doc[take]
         first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
         rows.append((int(bucket[take[0]]), ids[docs[first]].tobytes(), _planes(np.diff(np.append(first, len(docs)))),
-                     _planes(start[take]), hashes[take].tobytes()))
+                     _planes(np.diff(start[take].astype(np.uint32), prepend=np.uint32(0))),
+                     _planes(hashes[take].astype(np.uint64).ravel(), 8)))
     columns = list(zip(*rows)) or [()] * 5
     return pa.RecordBatch.from_arrays(
         [pa.array(columns[0], pa.int64()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
@@ -147,8 +151,8 @@ def unpack(table: pa.Table, n_hashes: int = 1) -> tuple[np.ndarray, np.ndarray,
     for key, count, start, value in rows:
         own = np.frombuffer(key, np.int64).reshape(-1, 3)
         docs.append(np.repeat(np.arange(n, n + len(own)), _numbers(count)))
-        starts.append(_numbers(start))
-        hashes.append(np.frombuffer(value, np.uint64).reshape(-1, n_hashes) if n_hashes else np.zeros((0, 0)))
+        starts.append(np.cumsum(_numbers(start), dtype=np.uint32))
+        hashes.append(_numbers(value, 8).reshape(-1, n_hashes) if n_hashes else np.zeros((0, 0)))
         ids.append(own)
         n += len(own)
     if not ids:

@@ -28,8 +28,9 @@ def _window_marks(words: int, buckets: int):
             whole = np.flatnonzero(np.arange(len(windows)) + words <= first[doc + 1])
             if len(whole):
                 doc, windows = doc[whole], windows[whole]
-                yield marks.pack((windows % np.uint64(buckets)).astype(np.int64), doc, whole - first[doc],
-                                 windows[:, None], ids)
+                # The bucket tells the remainder of the hash, so only the quotient is sent.
+                quotient, bucket = np.divmod(windows, np.uint64(buckets))
+                yield marks.pack(bucket.astype(np.int64), doc, whole - first[doc], quotient[:, None], ids)
     return run
 
 
