@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetline.llm import line_dedup, near_dedup, packing, quality, secret_scan
-from fleetline.llm.text import checkpointed, document_id, shared_folder
+from fleetline.llm.text import checkpointed, document_id, shared_folder, words_of
+
+#: Words that a document needs, as in the quality rules.
+LEAST_WORDS = 20
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,8 +25,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that an earlier one holds; ``n_chars`` follows the text."""
-    return _measured(line_dedup.drop_shared_lines(docs).select(docs.columns))
+    """Documents without the lines that an earlier one holds; ``n_chars`` follows the text.
+
+    A document that loses lines goes if fewer than ``LEAST_WORDS`` words are left of it:
+    it was a copy, and what remains is no text to learn from.
+    """
+    # The other columns wait in one, so that none of them can be taken for the count of dropped lines.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    cut = line_dedup.drop_shared_lines(docs.select(others, "doc_id", "text"))
+    remnant = (F.col("line_dedup.dropped") > 0) & (F.size(words_of(F.col("text"))) < LEAST_WORDS)
+    return _measured(cut.where(~remnant).select(*[F.col("text") if c == "text" else F.col(f"row.{c}") for c in docs.columns]))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,6 +57,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def _measured(docs: DataFrame) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
