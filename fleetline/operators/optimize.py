@@ -80,20 +80,14 @@ def day_needs(
     ``with_orders``, ``o_0..o_23`` keep each hour's orders (NULL where the hour
     has no demand row), so hourly detail can be rebuilt without a join.
     """
-    hourly = [
-        F.coalesce(F.max(F.when(F.col("hour") == F.lit(h), F.col("riders"))), F.lit(0)).cast("long").alias(need_col(h))
-        for h in HOURS
-    ]
+    # SQL text, not Column calls: every call costs a trip to the JVM, and there are hundreds of terms.
+    hourly = [f"coalesce(max(CASE WHEN hour = {h} THEN riders END), 0L) AS {need_col(h)}" for h in HOURS]
     if with_orders:
-        hourly += [
-            F.max(F.when(F.col("hour") == F.lit(h), F.col("forecasted_orders"))).alias(orders_col(h)) for h in HOURS
-        ]
-    extra = []
+        hourly += [f"max(CASE WHEN hour = {h} THEN forecasted_orders END) AS {orders_col(h)}" for h in HOURS]
     for s in shifts or []:
-        inside = F.col("hour").between(s.start, s.end)
-        extra.append(F.coalesce(F.sum(F.when(inside, F.col("riders"))), F.lit(0)).cast("long").alias(f"need_{s.shift_no}"))
-        extra.append(F.coalesce(F.max(F.when(inside, F.col("riders"))), F.lit(0)).cast("long").alias(f"peak_{s.shift_no}"))
-    rows = demand.groupBy(*keys).agg(*hourly, *extra)
+        inside = f"CASE WHEN hour BETWEEN {s.start} AND {s.end} THEN riders END"
+        hourly += [f"coalesce(sum({inside}), 0L) AS need_{s.shift_no}", f"coalesce(max({inside}), 0L) AS peak_{s.shift_no}"]
+    rows = demand.groupBy(*keys).agg(*map(F.expr, hourly))
     # A store-day row is a few hundred bytes but carries the whole search, so
     # size-based coalescing would pack the solver into a handful of tasks; the
     # rows are spread over the session's shuffle partitions instead.
@@ -103,13 +97,13 @@ def day_needs(
 
 def shift_need(s: Shift) -> Column:
     """D for one shift: rider-hours needed inside it."""
-    return sum((F.col(need_col(h)) for h in s.hours()), F.lit(0).cast("long"))
+    return F.expr(" + ".join(map(need_col, s.hours())))
 
 
 def shift_peak(s: Shift) -> Column:
     """U for one shift: its peak hourly need."""
-    cols = [F.col(need_col(h)) for h in s.hours()]
-    return cols[0] if len(cols) == 1 else F.greatest(*cols)
+    hours = [need_col(h) for h in s.hours()]
+    return F.expr(f"greatest({', '.join([*hours, hours[0]])})")
 
 
 def with_requirements(needs: DataFrame, shifts: list[Shift], prefix: str = "") -> DataFrame:
@@ -412,10 +406,14 @@ def plan_rows(solved: DataFrame, shifts: list[Shift]) -> DataFrame:
     )
 
 
+def supplied_sql(hour: int, shifts: list[Shift], prefix: str = "x_") -> str:
+    """SQL for the riders on the shifts whose hours contain ``hour`` (0 when none does); ``prefix`` names the rider columns."""
+    return " + ".join(["0L", *[f"{prefix}{s.shift_no}" for s in shifts if s.start <= hour <= s.end]])
+
+
 def supplied_at(hour: int, shifts: list[Shift], prefix: str = "x_") -> Column:
-    """Riders on the shifts whose hours contain ``hour`` (0 when none does); ``prefix`` names the rider columns."""
-    cols = [F.col(f"{prefix}{s.shift_no}") for s in shifts if s.start <= hour <= s.end]
-    return sum(cols, F.lit(0).cast("long"))
+    """:func:`supplied_sql` as a column."""
+    return F.expr(supplied_sql(hour, shifts, prefix))
 
 
 def solve_hourly_cover(needs: DataFrame, shifts: list[Shift]) -> DataFrame:

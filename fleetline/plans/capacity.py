@@ -136,10 +136,7 @@ def hourly_supply(solved: DataFrame, shifts: list[Shift], prefix: str = "x_") ->
 def short_hours(shifts: list[Shift], prefix: str = "x_") -> F.Column:
     """Hours inside some shift where the plan supplies fewer riders than needed."""
     covered = [h for h in opt.HOURS if any(s.start <= h <= s.end for s in shifts)]
-    return sum(
-        ((opt.supplied_at(h, shifts, prefix) < F.col(opt.need_col(h))).cast("int") for h in covered),
-        F.lit(0),
-    )
+    return F.expr(" + ".join(f"int({opt.supplied_sql(h, shifts, prefix)} < {opt.need_col(h)})" for h in covered))
 
 
 # ---------------------------------------------------------------- jobs
@@ -461,17 +458,15 @@ def shift_template_comparison(spark: SparkSession, root: str) -> DataFrame:
     for n, (template_id, shifts) in enumerate(sh.valid_templates(templates).items()):
         prefix = f"t{n}_"
         solved = opt.solve_shift_total(solved, shifts, prefix=prefix)
-        x = {s.shift_no: F.col(f"{prefix}x_{s.shift_no}") for s in shifts}
-        uncovered = [h for h in opt.HOURS if not any(s.start <= h <= s.end for s in shifts)]
-        rows.append(F.struct(
-            F.lit(template_id).alias("template_id"),
-            sum(x.values(), F.lit(0).cast("long")).alias("total_riders"),
-            sum((F.lit(s.length) * x[s.shift_no] for s in shifts), F.lit(0).cast("long")).alias("rider_hours"),
-            sum((F.greatest(F.col(opt.need_col(h)) - opt.supplied_at(h, shifts, f"{prefix}x_"), F.lit(0).cast("long"))
-                 for h in opt.HOURS), F.lit(0).cast("long")).alias("short_rider_hours"),
-            sum(((F.col(opt.need_col(h)) > 0).cast("int") for h in uncovered), F.lit(0)).cast("int")
-            .alias("uncovered_hours"),
-        ))
+        x = f"{prefix}x_"
+        covered = {h for s in shifts for h in s.hours()}
+        riders = " + ".join(f"{x}{s.shift_no}" for s in shifts)
+        paid = " + ".join(f"{s.length} * {x}{s.shift_no}" for s in shifts)
+        short = " + ".join(f"greatest({opt.need_col(h)} - ({opt.supplied_sql(h, shifts, x)}), 0L)" for h in opt.HOURS)
+        uncovered = " + ".join(["0", *[f"int({opt.need_col(h)} > 0)" for h in opt.HOURS if h not in covered]])
+        rows.append(F.struct(F.lit(template_id).alias("template_id"), *map(F.expr, [
+            f"{riders} AS total_riders", f"{paid} AS rider_hours", f"{short} AS short_rider_hours",
+            f"{uncovered} AS uncovered_hours"])))
     return solved.select("warehouse", "date", F.inline(F.array(*rows))).select(
         "template_id", "warehouse", "date", "total_riders", "rider_hours", "short_rider_hours", "uncovered_hours"
     )
