@@ -113,19 +113,44 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return Rolling(letters(data)).of(begin, end), first
 
 
-def _planes(numbers: np.ndarray, width: int = 4) -> bytes:
-    """Numbers of ``width`` bytes with equal-rank bytes side by side, which compress well."""
-    return np.ascontiguousarray(numbers, f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with equal-rank bytes side by side, which compress well."""
+    return np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _numbers(planes: bytes, width: int = 4) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel()
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def pack(bucket: np.ndarray, doc: np.ndarray, start: np.ndarray, hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+def _steps(starts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each start as the step from the one before it in the same document; ``first`` are the documents' first marks."""
+    steps = np.diff(starts, prepend=np.uint32(0))
+    steps[first] = starts[first]
+    return steps
+
+
+def _places(steps: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    total = np.cumsum(steps, dtype=np.uint32)
+    first = np.cumsum(counts, dtype=np.int64) - counts
+    return total - np.repeat(total[first] - steps[first], counts)
+
+
+def _cut_hashes(hashes: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bytes of each hash."""
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :width].tobytes() if width < 8 else hashes.tobytes()
+
+
+def _whole_hashes(cut: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(cut) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(cut, np.uint8).reshape(-1, width)
+    return out.view(np.uint64).ravel()
+
+
+def pack(bucket: np.ndarray, doc: np.ndarray, start: np.ndarray, hashes: np.ndarray, ids: np.ndarray,
+         width: int = 8) -> pa.RecordBatch:
     """Marks as one row per bucket.  ``doc`` indexes ``ids`` and ascends; ``hashes`` has a row per mark.
 
-    Starts travel as steps from one to the next, which are small.
+    Starts travel as steps within their document, which are small, and ``width`` bytes of each hash.
     """
     narrow = bucket.astype(np.uint16) if len(bucket) and bucket.max() < 65536 else bucket
     order = np.argsort(narrow, kind="stable")
@@ -136,23 +161,23 @@ def pack(bucket: np.ndarray, doc: np.ndarray, start: np.ndarray, hashes: np.ndar
         docs = doc[take]
         first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
         rows.append((int(bucket[take[0]]), ids[docs[first]].tobytes(), _planes(np.diff(np.append(first, len(docs)))),
-                     _planes(np.diff(start[take].astype(np.uint32), prepend=np.uint32(0))),
-                     _planes(hashes[take].astype(np.uint64).ravel(), 8)))
+                     _planes(_steps(start[take].astype(np.uint32), first)),
+                     _cut_hashes(hashes[take], width)))
     columns = list(zip(*rows)) or [()] * 5
     return pa.RecordBatch.from_arrays(
         [pa.array(columns[0], pa.int64()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
         ["bucket", "ids", "counts", "starts", "hashes"])
 
 
-def unpack(table: pa.Table, n_hashes: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def unpack(table: pa.Table, n_hashes: int = 1, width: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """doc, start, hashes and ids of packed marks; ``doc`` indexes ``ids``."""
     docs, starts, hashes, ids, n = [], [], [], [], 0
     rows = zip(*[table.column(c).to_pylist() for c in ("ids", "counts", "starts", "hashes")])
     for key, count, start, value in rows:
         own = np.frombuffer(key, np.int64).reshape(-1, 3)
         docs.append(np.repeat(np.arange(n, n + len(own)), _numbers(count)))
-        starts.append(np.cumsum(_numbers(start), dtype=np.uint32))
-        hashes.append(_numbers(value, 8).reshape(-1, n_hashes) if n_hashes else np.zeros((0, 0)))
+        starts.append(_places(_numbers(start), _numbers(count)))
+        hashes.append(_whole_hashes(value, width).reshape(-1, n_hashes) if n_hashes else np.zeros((0, 0)))
         ids.append(own)
         n += len(own)
     if not ids:

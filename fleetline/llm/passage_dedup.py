@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from fleetline.llm import marks
 
 WORDS = 20
+#: Bytes sent of each hash.
+HASH_BYTES = 7
 
 
 def _window_marks(words: int, buckets: int):
@@ -28,15 +30,16 @@ def _window_marks(words: int, buckets: int):
             whole = np.flatnonzero(np.arange(len(windows)) + words <= first[doc + 1])
             if len(whole):
                 doc, windows = doc[whole], windows[whole]
-                # The bucket tells the remainder of the hash, so only the quotient is sent.
+                # The bucket tells the remainder of the hash, so only the quotient is sent.  Seven bytes hold
+                # all of it from 256 buckets on; smaller tables make do with 56 bits and the bucket.
                 quotient, bucket = np.divmod(windows, np.uint64(buckets))
-                yield marks.pack(bucket.astype(np.int64), doc, whole - first[doc], quotient[:, None], ids)
+                yield marks.pack(bucket.astype(np.int64), doc, whole - first[doc], quotient[:, None], ids, HASH_BYTES)
     return run
 
 
 def _later_marks(table: pa.Table) -> pa.Table:
     """Of the marks in one bucket, those whose hash an earlier place holds."""
-    doc, start, hashes, ids = marks.unpack(table)
+    doc, start, hashes, ids = marks.unpack(table, width=HASH_BYTES)
     order = np.argsort(hashes[:, 0])
     same = np.diff(hashes[order, 0]) == 0
     shared = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])] if len(order) else order
