@@ -133,17 +133,19 @@ def select_demand(demand: DataFrame, warehouses=None, dates=None) -> DataFrame:
 
 
 def planning_grid(demand: DataFrame) -> DataFrame:
-    """Every warehouse paired with every date of the demand, with its demand totals."""
-    per_day = demand.groupBy("warehouse", "date").agg(
-        F.count(F.lit(1)).cast("int").alias("demand_hours"),
-        F.sum("riders").cast("long").alias("rider_hours"),
-    )
-    grid = distinct_keys(demand, "warehouse").select("warehouse", F.explode(forecast_days(demand)).alias("date"))
-    return grid.join(per_day, ["warehouse", "date"], "left").select(
+    """Every warehouse paired with every date of the demand, with its demand totals.
+
+    A store's days wait in one map, so pairing it with all dates needs no join.
+    """
+    totals = F.struct(F.count(F.lit(1)).cast("int").alias("hours"), F.sum("riders").cast("long").alias("riders"))
+    stores = demand.groupBy("warehouse", "date").agg(totals.alias("totals")).groupBy("warehouse").agg(
+        F.map_from_entries(F.collect_list(F.struct("date", "totals"))).alias("days"))
+    own = F.try_element_at("days", F.col("date"))
+    return stores.select("warehouse", "days", F.explode(forecast_days(demand)).alias("date")).select(
         "warehouse",
         "date",
-        F.coalesce("demand_hours", F.lit(0)).alias("demand_hours"),
-        F.coalesce("rider_hours", F.lit(0).cast("long")).alias("rider_hours"),
+        F.coalesce(own["hours"], F.lit(0)).alias("demand_hours"),
+        F.coalesce(own["riders"], F.lit(0).cast("long")).alias("rider_hours"),
     )
 
 

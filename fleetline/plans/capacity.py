@@ -243,7 +243,7 @@ def resume_capacity_plan(
         )
         todo = needs.join(complete, "date", "left_anti")
     plan = opt.plan_rows(opt.solve_shift_total(todo, shifts), shifts)
-    (plan.repartition("date").sortWithinPartitions("date", "warehouse", "shift_no")
+    (plan.repartitionByRange("date", "warehouse").sortWithinPartitions("date", "warehouse", "shift_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(summary_path))
     return spark.read.parquet(summary_path).select("warehouse", "date", "shift_no", "shift_label", "riders")

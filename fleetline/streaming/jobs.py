@@ -10,7 +10,8 @@ its output so that a replayed micro-batch changes nothing:
   ``foreachBatch`` into a *change log* partitioned by batch id.  A batch
   overwrites only its own partition, so a replay after a crash rewrites the
   same rows.  Reading the table folds the change log per key: earliest time,
-  latest count, newest snapshot.
+  latest count, newest snapshot.  After every ``FOLD_AFTER`` batches the folded
+  rows are written beside the log, and later reads start from them.
 
 No watermark drops late rows: these outputs count rows however late, so the
 state keeps every key (use the RocksDB state store provider on a cluster).
@@ -18,15 +19,19 @@ state keeps every key (use the RocksDB state store provider on a cluster).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetline.functions import rules
 from fleetline.functions.localtime import ntz_literal, to_local_time
 from fleetline.operators import demand as dm
+from fleetline.sources.published import folders, numbered, publish
 from fleetline.sources.tables import FORECAST_SCHEMA, PACKAGE_SCHEMA, STATUS_LOG_SCHEMA, nan_to_null
 
-
+#: Batches that a change log gathers before their folded rows are written.
+FOLD_AFTER = 20
 
 def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -57,8 +62,39 @@ def _change_log_writer(path: str):
     return write
 
 
-def read_change_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_change_log(spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table that a change log stands for: its newest folded rows and all later batches, folded.
+
+    ``fold`` takes and returns rows with the log's columns, ``batch_id`` included.
+    """
+    upto, rows = _folded(spark, path)
+    later = [p for n, p in numbered(folders(spark, f"{path.rstrip('/')}/batch_id=*"), "batch_id").items() if n > upto]
+    if later or rows is None:
+        log = spark.read.option("basePath", path).parquet(*(later or [path])).withColumn(
+            "batch_id", F.col("batch_id").cast("long"))
+        rows = log if rows is None else rows.unionByName(log)
+    return fold(rows)
+
+
+def _folded(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
+    """The last batch in the newest folded rows, and these rows."""
+    finished = numbered(folders(spark, f"{path.rstrip('/')}/_folded/upto=*/run=*/_SUCCESS"), "upto")
+    if not finished:
+        return -1, None
+    return max(finished), spark.read.parquet(finished[max(finished)].rsplit("/", 1)[0])
+
+
+def fold_change_log(spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame],
+                    after: int = FOLD_AFTER) -> None:
+    """Write the folded rows of a change log once ``after`` batches have come since the last time.
+
+    For use between runs of the stream, when no batch can be replayed.  Batches stay
+    where they are; readers no longer open those that are folded.
+    """
+    batches = numbered(folders(spark, f"{path.rstrip('/')}/batch_id=*"), "batch_id")
+    upto = _folded(spark, path)[0]
+    if sum(n > upto for n in batches) >= after:
+        publish(read_change_log(spark, path, fold), f"{path.rstrip('/')}/_folded/upto={max(batches)}")
 
 
 # ---------------------------------------------------------------- riders
@@ -108,15 +144,19 @@ def streaming_first_closure(
     )
     _run(state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(_change_log_writer(table)), timeout_s)
+    fold_change_log(spark, table, _earliest_closure)
     return first_closure_table(spark, table)
 
 
+def _earliest_closure(log: DataFrame) -> DataFrame:
+    """A later row can only make a time earlier."""
+    return log.groupBy("unit_code").agg(
+        *[F.min(c).alias(c) for c in ("closed_updated", "cancelled_updated")], F.max("batch_id").alias("batch_id"))
+
+
 def first_closure_table(spark: SparkSession, table: str) -> DataFrame:
-    """Fold the change log: a later row can only make a time earlier."""
-    return read_change_log(spark, table).groupBy("unit_code").agg(
-        F.min("closed_updated").alias("closed_updated"),
-        F.min("cancelled_updated").alias("cancelled_updated"),
-    )
+    """Per package the earliest closing and cancelling time."""
+    return read_change_log(spark, table, _earliest_closure).drop("batch_id")
 
 
 def streaming_hourly_action_counts(
@@ -134,14 +174,19 @@ def streaming_hourly_action_counts(
     )
     _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(_change_log_writer(table)), timeout_s)
+    fold_change_log(spark, table, _latest_count)
     return hourly_action_counts_table(spark, table)
 
 
+def _latest_count(log: DataFrame) -> DataFrame:
+    """Each key's count from its latest batch."""
+    return log.groupBy("window_start", "action").agg(
+        F.max_by("events", "batch_id").alias("events"), F.max("batch_id").alias("batch_id"))
+
+
 def hourly_action_counts_table(spark: SparkSession, table: str) -> DataFrame:
-    """Fold the change log: each key's count from its latest batch."""
-    return read_change_log(spark, table).groupBy("window_start", "action").agg(
-        F.max_by("events", "batch_id").alias("events")
-    )
+    """Distinct events per stored hour and action."""
+    return read_change_log(spark, table, _latest_count).drop("batch_id")
 
 
 # ---------------------------------------------------------------- package state
@@ -164,13 +209,18 @@ def streaming_package_upsert(
     ).select("package_id", "row.*")
     _run(state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(_change_log_writer(table)), timeout_s)
+    fold_change_log(spark, table, _latest_snapshot)
     return package_state_table(spark, table)
 
 
+def _latest_snapshot(log: DataFrame) -> DataFrame:
+    """Per package the row of the latest ds."""
+    row = F.struct("ds", "venture", "lvl1_current_status", "lvl1_delivered_updated_ts")
+    return log.groupBy("package_id").agg(F.max(row).alias("row"), F.max("batch_id").alias("batch_id")).select(
+        "package_id", "row.*", "batch_id")
+
+
 def package_state_table(spark: SparkSession, table: str) -> DataFrame:
-    """Fold the change log: per package the row of the latest ds."""
-    best = read_change_log(spark, table).groupBy("package_id").agg(
-        F.max(F.struct("ds", "venture", "lvl1_current_status", "lvl1_delivered_updated_ts")).alias("row")
-    )
-    return best.select("package_id", "row.venture", "row.lvl1_current_status",
-                       "row.lvl1_delivered_updated_ts", "row.ds")
+    """The current state of every package."""
+    return read_change_log(spark, table, _latest_snapshot).select(
+        "package_id", "venture", "lvl1_current_status", "lvl1_delivered_updated_ts", "ds")

@@ -155,6 +155,21 @@ def test_streams_restart_from_checkpoint(spark, scratch):
     assert keys.count() == keys.distinct().count()
 
 
+def test_folded_change_log_reads_as_before(spark, scratch):
+    log = tables.Tables(spark, ROOT).status_log("20220103", "03")
+    src, ckpt, table = (os.path.join(scratch, n) for n in ("src", "ckpt", "table"))
+    for part in log.randomSplit([0.4, 0.3, 0.3], seed=3):
+        part.write.mode("append").parquet(src)
+        jobs.streaming_hourly_action_counts(spark, src, table, ckpt, max_files=2)
+        jobs.fold_change_log(spark, table, jobs._latest_count, after=2)
+    assert glob.glob(os.path.join(table, "_folded", "upto=*"))
+    expected = log.select("event_id", "action", "create_at").distinct().groupBy(
+        F.date_trunc("hour", "create_at").alias("window_start"), "action").agg(F.count(F.lit(1)).alias("events"))
+    out = jobs.hourly_action_counts_table(spark, table)
+    assert rows_of(out.collect()) == rows_of(expected.select(*out.columns).collect())
+    assert not any("/batch_id=0/" in file for file in out.inputFiles())
+
+
 def test_capacity_plan_shuffles_the_forecast_once(spark):
     df = capacity.capacity_plan_for(spark, ROOT)
     plan = df._jdf.queryExecution().executedPlan().toString()
