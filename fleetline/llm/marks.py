@@ -113,13 +113,28 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return Rolling(letters(data)).of(begin, end), first
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """32-bit numbers with equal-rank bytes side by side, which compress well."""
-    return np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _planes(numbers: np.ndarray, kind: str = "<u4") -> bytes:
+    """Numbers with equal-rank bytes side by side, which compress well."""
+    numbers = np.ascontiguousarray(numbers, kind)
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
-def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _numbers(planes: bytes, kind: str = "<u4") -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _packed_ids(ids: np.ndarray) -> bytes:
+    """Documents (id, version, home).  Neighbours in a table mostly have ids close to each other, so steps are sent."""
+    steps = np.diff(ids[:, 0], prepend=0)
+    signs_last = (steps << 1) ^ (steps >> 63)
+    return _planes(signs_last, "<i8") + _planes(ids[:, 2], "<i8") + ids[:, 1].tobytes()
+
+
+def _unpacked_ids(packed: bytes) -> np.ndarray:
+    third = len(packed) // 3
+    steps, home = _numbers(packed[:third], "<i8"), _numbers(packed[third : 2 * third], "<i8")
+    steps = ((steps >> 1) & (2**63 - 1)) ^ -(steps & 1)
+    return np.stack([np.cumsum(steps), np.frombuffer(packed[2 * third :], np.int64), home], 1)
 
 
 def _steps(starts: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -160,7 +175,7 @@ def pack(bucket: np.ndarray, doc: np.ndarray, start: np.ndarray, hashes: np.ndar
     for take in np.split(order, cuts) if len(order) else []:
         docs = doc[take]
         first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
-        rows.append((int(bucket[take[0]]), ids[docs[first]].tobytes(), _planes(np.diff(np.append(first, len(docs)))),
+        rows.append((int(bucket[take[0]]), _packed_ids(ids[docs[first]]), _planes(np.diff(np.append(first, len(docs)))),
                      _planes(_steps(start[take].astype(np.uint32), first)),
                      _cut_hashes(hashes[take], width)))
     columns = list(zip(*rows)) or [()] * 5
@@ -174,7 +189,7 @@ def unpack(table: pa.Table, n_hashes: int = 1, width: int = 8) -> tuple[np.ndarr
     docs, starts, hashes, ids, n = [], [], [], [], 0
     rows = zip(*[table.column(c).to_pylist() for c in ("ids", "counts", "starts", "hashes")])
     for key, count, start, value in rows:
-        own = np.frombuffer(key, np.int64).reshape(-1, 3)
+        own = _unpacked_ids(key)
         docs.append(np.repeat(np.arange(n, n + len(own)), _numbers(count)))
         starts.append(_places(_numbers(start), _numbers(count)))
         hashes.append(_whole_hashes(value, width).reshape(-1, n_hashes) if n_hashes else np.zeros((0, 0)))
