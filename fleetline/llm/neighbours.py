@@ -3,7 +3,9 @@
 The graph starts from groups of vectors that lie near each other along random
 directions.  Each round brings every vector together with the neighbours of its
 neighbours and keeps the nearest, until few links change.  A search walks the
-graph greedily from the query's own place.
+graph greedily from the query's own place.  How wide it must look grows with the
+table: some queries are also compared with all vectors, and the search widens
+until it finds what they show.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ STARTS = 8
 MEET = 128
 #: Vectors compared with each other to begin with.
 LEAF = 1_250
+#: Queries that are compared with all vectors, and the share of their nearest that a search must find.
+JUDGED, RECALL = 200, 0.95
 #: A link is fresh if the latest comparison found it.
 EDGES = "node long, other long, score float, fresh boolean"
 
@@ -174,30 +178,78 @@ def cosine(a: Column, b: Column) -> Column:
     return dot(a, b) / F.sqrt(dot(a, a)) / F.sqrt(dot(b, b))
 
 
-def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int = 96, steps: int = 6) -> DataFrame:
-    """query, node, score: the ``beam`` nearest nodes that a greedy walk finds for each query.
+def _nearest_scores(asked: list, k: int):
+    """The ``k`` greatest cosines of each asked vector (query, node, vector) with the others of a batch."""
+    names = np.array([row.query for row in asked])
+    own = np.array([row.node for row in asked])
+    unit = np.array([row.vector for row in asked], float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            score = unit @ _matrix(batch.column("vector")).T.astype(float)
+            score[own[:, None] == batch.column("node").to_numpy()] = -2
+            best = -np.sort(-score, axis=1)[:, :k]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(names, best.shape[1])), pa.array(best.ravel())], ["query", "score"])
+    return run
+
+
+def wanted_scores(queries: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
+    """query, least, n: of at most ``JUDGED`` queries, the least cosine among their ``k`` nearest other nodes."""
+    asked = queries.orderBy(F.xxhash64("query"), "query").limit(JUDGED).select("query", "node", "vector").collect()
+    if not asked:
+        return queries.select("query", F.lit(0.0).alias("least"), F.lit(0).alias("n")).limit(0)
+    best = Window.partitionBy("query").orderBy(F.desc("score"))
+    return checkpointed(
+        nodes.mapInArrow(_nearest_scores(asked, k), "query long, score double").where(F.col("score") > -1.5)
+        .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+        .groupBy("query").agg(F.min("score").alias("least"), F.count(F.lit(1)).alias("n")))
+
+
+def recall(beams: DataFrame, queries: DataFrame, wanted: DataFrame) -> float:
+    """The share of the nearest nodes in ``wanted`` that ``beams`` hold; 1 if there are none."""
+    others = beams.join(queries.select("query", F.col("node").alias("own")), "query").where(F.col("node") != F.col("own"))
+    # Single precision tells scores apart to about seven digits.
+    near = others.join(wanted, "query").where(F.col("score") >= F.col("least") - 1e-6)
+    found = near.groupBy("query").agg(F.least(F.count(F.lit(1)), F.first("n")).alias("found"))
+    totals = wanted.join(found, "query", "left").agg(F.sum("found").alias("found"), F.sum("n").alias("n")).first()
+    return (totals.found or 0) / totals.n if totals.n else 1.0
+
+
+def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, k: int = 5, beam: int = 96,
+           steps: int = 6) -> DataFrame:
+    """query, node, score: the nearest nodes that a greedy walk finds for each query, at least ``beam``.
 
     ``queries`` has query, vector and ``node``, where its walk begins.  Each step
     visits the neighbours of the nodes in the beam that were not yet visited from.
+    The beam doubles until the walks find ``RECALL`` of the ``k`` nearest nodes of the
+    judged queries, or hold all nodes.
     """
     ways = checkpointed(graph.select("node", "other").union(graph.select("other", "node")).distinct())
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
     asked = queries.select("query", F.col("vector").alias("asked"))
+    wanted, count = wanted_scores(queries, nodes, k), nodes.count()
 
     def scored(pairs: DataFrame) -> DataFrame:
         return pairs.join(nodes, "node").join(asked, "query").select(
             "query", "node", cosine(F.col("asked"), F.col("vector")).alias("score"))
 
     beams = checkpointed(scored(queries.select("query", "node")).withColumn("new", F.lit(True)))
-    for _ in range(steps):
-        ahead = beams.where("new").select("query", "node").join(ways, "node").select("query", F.col("other").alias("node"))
-        unseen = ahead.distinct().join(beams, ["query", "node"], "left_anti")
-        beams = checkpointed(
-            beams.withColumn("new", F.lit(False)).union(scored(unseen).withColumn("new", F.lit(True)))
-            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= beam).drop("place"))
-        if beams.where("new").isEmpty():
-            break
-    return beams.drop("new")
+    while True:
+        for _ in range(steps):
+            ahead = beams.where("new").select("query", "node").join(ways, "node").select("query", F.col("other").alias("node"))
+            unseen = ahead.distinct().join(beams, ["query", "node"], "left_anti")
+            beams = checkpointed(
+                beams.withColumn("new", F.lit(False)).union(scored(unseen).withColumn("new", F.lit(True)))
+                .withColumn("place", F.row_number().over(best)).where(F.col("place") <= beam).drop("place"))
+            if beams.where("new").isEmpty():
+                break
+        if beam >= count or recall(beams, queries, wanted) >= RECALL:
+            return beams.drop("new")
+        # What the narrower beam let go is found again from the nodes that it kept.
+        beam *= 2
+        beams = beams.withColumn("new", F.lit(True))
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id",
@@ -224,7 +276,7 @@ def _nearest_of_length(rows: DataFrame, k: int, id_column: str) -> DataFrame:
     members = checkpointed(members.distinct())
     graph = neighbour_graph(nodes)
     queries = members.where("is_query").select(F.col("id").alias("query"), "node")
-    found = search(queries.join(nodes, "node").select("query", "node", "vector"), nodes, graph)
+    found = search(checkpointed(queries.join(nodes, "node").select("query", "node", "vector")), nodes, graph, k)
     # Of equal vectors only the smallest ids can be among the results.
     salted = Window.partitionBy("node", F.pmod(F.xxhash64("id"), F.lit(64))).orderBy("id")
     whole = Window.partitionBy("node").orderBy("id")

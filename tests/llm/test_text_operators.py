@@ -290,3 +290,28 @@ def test_empty_tables(spark, docs):
     assert packing.packed_documents(none, os.path.join(tokens, "word_bpe_49k.json")).collect() == []
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0).collect() == []
+
+
+def found_share(spark, n, links=None, **effort):
+    """Share of the five nearest of every 50th of ``n`` random vectors that a search finds, and its widest beam."""
+    vectors = np.random.default_rng(4).normal(size=(n, 24)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<float>")
+    graph = neighbours.neighbour_graph(nodes) if links is None else spark.createDataFrame(links, "node long, other long")
+    queries = nodes.where("node % 50 = 0").select(F.col("node").alias("query"), "node", "vector")
+    found = neighbours.search(queries, nodes, graph, **effort).collect()
+    held = {(row.query, row.node) for row in found}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    share = np.mean([(q, m) in held for q in range(0, n, 50) for m in np.argsort(-(unit @ unit[q]))[1:6].tolist()])
+    return share, max(Counter(row.query for row in found).values())
+
+
+def test_search_of_more_vectors_than_one_starting_group_holds(spark):
+    assert found_share(spark, 2 * neighbours.LEAF + 500)[0] >= 0.94
+
+
+def test_search_widens_until_it_finds_the_nearest(spark):
+    # Links that say nothing of nearness, so a narrow beam finds little.
+    random_ = random.Random(6)
+    links = [(i, random_.randrange(600)) for i in range(600) for _ in range(6)]
+    share, beam = found_share(spark, 600, links, beam=12, steps=2)
+    assert share >= 0.94 and beam > 12
