@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fleetline.plans import capacity, package_state, weekly_report
+from fleetline.plans import capacity, package_quality, package_state, weekly_report
 from fleetline.sources import tables
 from fleetline.streaming import jobs
 from tests.conftest import rows_of, scale_dir
@@ -170,6 +170,31 @@ def test_folded_change_log_reads_as_before(spark, scratch):
     assert not any("/batch_id=0/" in file for file in out.inputFiles())
 
 
+def test_long_history_of_one_parcel_is_split(spark, scratch):
+    t = tables.Tables(spark, ROOT)
+    log = t.status_log("20220103", "03")
+    # Made up: one parcel's scanner wrote most of the log.
+    copies = log.limit(1).crossJoin(spark.range(40_000)).withColumn("event_id", F.col("id")).select(log.columns)
+    log.union(copies).repartition(8).write.parquet(os.path.join(scratch, "status_log.parquet"))
+    t.packages().write.parquet(os.path.join(scratch, "package_snapshot.parquet"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = package_quality.clock_skew_events(spark, scratch)
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_capacity_plan_shuffles_the_forecast_once(spark):
     df = capacity.capacity_plan_for(spark, ROOT)
     plan = df._jdf.queryExecution().executedPlan().toString()
