@@ -133,7 +133,9 @@ def findings_by_version(versions: DataFrame, ledger: DataFrame, rules: tuple[Rul
 
 def redact(versions: DataFrame, ledger: DataFrame, mask: str = "[secret]", text_column: str = "text") -> DataFrame:
     """``versions`` with every finding in the text replaced by ``mask``; overlapping findings become one mask."""
-    found = findings_by_version(versions.withColumn("_text", F.col(text_column)), ledger, text_column=text_column)
+    # The row waits in one column, so that none of its own can be taken for the findings.
+    row = F.struct(*[F.col(f"`{c}`") for c in versions.columns]).alias("_row")
+    found = findings_by_version(versions.select(row, F.col(text_column).alias("_text")), ledger, text_column="_text")
     text = F.col("_text")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 
@@ -146,8 +148,8 @@ def redact(versions: DataFrame, ledger: DataFrame, mask: str = "[secret]", text_
     clean = F.aggregate("findings", start, step, lambda done: F.concat(
         done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1))))
     return found.select(*[
-        F.when(F.size("findings") > 0, clean).otherwise(text).alias(c) if c == text_column else F.col(f"`{c}`")
-        for c in versions.columns])
+        F.when(F.size("findings") > 0, clean).otherwise(text).alias(c) if c == text_column
+        else F.col("_row").getField(c).alias(c) for c in versions.columns])
 
 
 def secrets_digest(docs: DataFrame) -> DataFrame:

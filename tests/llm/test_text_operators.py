@@ -315,3 +315,12 @@ def test_search_widens_until_it_finds_the_nearest(spark):
     links = [(i, random_.randrange(600)) for i in range(600) for _ in range(6)]
     share, beam = found_share(spark, 600, links, beam=12, steps=2)
     assert share >= 0.94 and beam > 12
+
+
+def test_masking_keeps_columns_named_like_its_own(spark):
+    # The password is made up for the test.
+    rows = spark.createDataFrame([("x password=abcdefgh12 y", "mine", "t"), (None, None, None)],
+                                 "text string, findings string, _text string")
+    masked = secret_scan.redact(rows, secret_scan.scan_new(rows))
+    assert masked.columns == rows.columns
+    assert set(map(tuple, masked.collect())) == {("x [secret] y", "mine", "t"), (None, None, None)}
