@@ -309,6 +309,21 @@ def test_search_of_more_vectors_than_one_starting_group_holds(spark):
     assert found_share(spark, 2 * neighbours.LEAF + 500)[0] >= 0.94
 
 
+def test_search_finds_the_nearest_in_every_part(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART", 500)
+    vectors = np.random.default_rng(8).normal(size=(3000, 24)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<float>")
+    linked = defaultdict(set)
+    for node, other in neighbours.neighbour_graph(nodes).select("node", "other").collect():
+        linked[node].add(other)
+    ahead, reached = {0}, {0}
+    while ahead:
+        ahead = {other for node in ahead for other in linked[node]} - reached
+        reached |= ahead
+    assert len(linked) == 3000 and len(reached) < 750
+    assert found_share(spark, 3000)[0] >= 0.94
+
+
 def test_search_widens_until_it_finds_the_nearest(spark):
     # Links that say nothing of nearness, so a narrow beam finds little.
     random_ = random.Random(6)
