@@ -105,7 +105,8 @@ def run_guarded_plan(
     root = output_path.rstrip("/")
     checked = write_checked_inputs(read_forecast(spark, forecast_path, input_fmt), productivity, f"{root}/checked")
     kept = checked.where(~F.col("set_apart"))
-    written = write_capacity_plan(kept, productivity, shifts, f"{root}/plan", buffer)
+    # A folder for each store-day would cost more time than the plan.
+    written = write_capacity_plan(kept, productivity, shifts, f"{root}/plan", buffer, split_by_store=False)
     return store_day_account(checked, spark.read.parquet(written["summary"]))
 
 

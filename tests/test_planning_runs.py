@@ -52,6 +52,9 @@ def test_guarded_run_sets_faulty_rows_apart_and_plans_the_rest(spark, scratch):
         ("zero", 8): {"zero_productivity_with_orders"}, ("null", 8): {"missing_orders", "null_productivity"},
         ("null", 9): {"null_productivity"}, ("unknown", 8): {"missing_orders", "no_productivity_row"}}
     assert [r.warehouse for r in spark.read.parquet(f"{out}/checked/productivity_problems").collect()] == ["good"]
+    details = glob.glob(f"{out}/plan/details/run=0/*=*")
+    assert [os.path.basename(d) for d in details] == ["date=2022-01-03"] and not glob.glob(f"{details[0]}/*=*")
+    assert {r.warehouse for r in spark.read.parquet(*details).collect()} == {"good"}
     with pytest.raises(Exception, match="zero productivity"):
         capacity.run_capacity_plan(spark, *paths, f"{out}/plain", "day")
 
