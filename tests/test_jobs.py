@@ -1,5 +1,6 @@
 """Sources, sinks, persistent tables and streams, each checked by a round trip."""
 
+import datetime as dt
 import glob
 import os
 
@@ -204,3 +205,14 @@ def test_capacity_plan_shuffles_the_forecast_once(spark):
     assert len(pinned) == 2
     assert sum("hashpartitioning(warehouse#" in line and "date#" not in line for line in pinned) == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_log_checks_deal_a_long_log_among_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(package_quality, "TASK_ROWS", 10)
+    rows = [(i // 2, "u", "packed", "BD", dt.datetime(2022, 1, 2), "20220103", "03") for i in range(1000)]
+    log = spark.createDataFrame(rows, "event_id long, unit_code string, action string, venture string, "
+                                      "create_at timestamp_ntz, ds string, hh string")
+    problems = package_quality.log_problems(log, "event_id", "action", "create_at", "20220103", "03")
+    assert "hashpartitioning(event#" in (plan := problems._jdf.queryExecution().executedPlan().toString())
+    assert ", 100), REPARTITION_BY_NUM" in plan
+    assert [tuple(r) for r in problems.collect()] == [("repeated_row", 500)]
