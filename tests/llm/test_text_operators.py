@@ -230,6 +230,17 @@ def test_every_occurrence_of_a_word_draws_its_own_cut():
     assert len(cuts) > 50 and 0.1 < cuts[tuple(plain)] / n < 0.9
 
 
+def test_occurrences_share_the_first_look_at_their_word(monkeypatch):
+    known = sentence_pieces.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    word, n, looked_up, join = b"international", 500, [], known.join
+    monkeypatch.setattr(known, "join", lambda left, right: looked_up.append(len(left)) or join(left, right))
+    data, starts = np.frombuffer(word * n, np.uint8), np.arange(n + 1) * len(word)
+    ids = np.stack([np.arange(n)] * 3, 1)
+    joins = sum(len(word) + 1 - len(x) for x in sentence_pieces.encode_texts(data, starts, ids, 0.5, 1, known))
+    # A join only changes what its two neighbours can make.
+    assert sum(looked_up) <= 2 * joins + 3 * len(word)
+
+
 def test_nearest_neighbours_match_brute_force(spark):
     random_ = np.random.default_rng(2)
     vectors = random_.normal(size=(700, 12)).astype(np.float32)
