@@ -379,8 +379,8 @@ FROM p FULL JOIN r USING (week_start, package_id)
 WHERE p.terminal_status IS DISTINCT FROM r.terminal_status OR p.delivered_packages IS DISTINCT FROM r.delivered_packages"""
 
 QUERIES["carrier_lead_time_by_week"] = f"""
-SELECT week_start, lmsp, count(*) AS packages, avg(hours) AS mean_hours, median(hours) AS median_hours
-FROM (SELECT week_start, lmsp, epoch(terminal_status - order_created_at) / 3600.0 AS hours
+SELECT week_start, lmsp, count(*) AS packages, avg(seconds) / 3600 AS mean_hours, median(seconds) / 3600 AS median_hours
+FROM (SELECT week_start, lmsp, epoch(terminal_status - order_created_at) AS seconds
       FROM ({' UNION ALL '.join('SELECT * FROM ' + _week_report(w) for w in _MONDAYS)}) WHERE order_created_at IS NOT NULL)
 GROUP BY week_start, lmsp"""
 
